@@ -29,9 +29,27 @@ def tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
-def cleansed(t: Tables) -> DataFrame:
-    """Every scanned inbox line with coerced values and its outcome."""
-    return cl.cleanse(inbox.scan_lines(t.inbox_files, t.raw_sales))
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the copy.
+
+    Used where one result feeds several branches of a job: each branch then
+    reads the stored rows instead of recomputing (and re-planning) the lineage,
+    and a lost executor costs a re-read, not a recomputation.
+    """
+    from ledgerloom.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def cleansed(t: Tables, reuse: bool = False) -> DataFrame:
+    """Every scanned inbox line with coerced values and its outcome.
+
+    With ``reuse`` the result is materialised once for jobs that read it in
+    several branches.
+    """
+    df = cl.cleanse(inbox.scan_lines(t.inbox_files, t.raw_sales))
+    return materialize(df) if reuse else df
 
 
 def triage(t: Tables) -> DataFrame:
@@ -41,5 +59,5 @@ def triage(t: Tables) -> DataFrame:
 def gated_clean(t: Tables, c: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """(gated files, their clean rows): the rows the quality suite judges."""
     gated = q.gated_files(triage(t))
-    clean = cl.clean_rows(c if c is not None else cleansed(t))
+    clean = cl.clean_rows(c if c is not None else cleansed(t, reuse=True))
     return gated, clean.join(gated, "file_name", "left_semi")

@@ -21,10 +21,15 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "ledgerloom", conf: dict | None = None):
-    """Create (or reuse) a session with the settings the jobs expect."""
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    In local mode the driver is also the executor, so it gets the memory.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", "8g")
     for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(k, v)
     return builder.getOrCreate()

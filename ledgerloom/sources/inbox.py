@@ -43,13 +43,12 @@ def normalize_headers(inbox_files: DataFrame) -> DataFrame:
     )
 
 
-def column_order(header: Column) -> Column:
-    """Struct of each sales column's rank in the file's header order.
+def column_order(names: Column) -> Column:
+    """Struct of each sales column's rank in a file's normalised header ``names``.
 
     A column present in the header ranks by its (first) position; a missing one
     ranks after all present ones, in canonical order.
     """
-    names = normalized_header(header)
     ranks = []
     for i, c in enumerate(SALES_COLUMNS):
         p = F.array_position(names, c)
@@ -59,8 +58,10 @@ def column_order(header: Column) -> Column:
 
 def readable_files(inbox_files: DataFrame) -> DataFrame:
     """Sales files with a decodable header, with their column order."""
-    return inbox_files.where(is_sales_file(F.col("file_name")) & F.col("header").isNotNull()).select(
-        "file_name", column_order(F.col("header")).alias("_order")
+    return (
+        inbox_files.where(is_sales_file(F.col("file_name")) & F.col("header").isNotNull())
+        .select("file_name", normalized_header(F.col("header")).alias("_names"))
+        .select("file_name", column_order(F.col("_names")).alias("_order"))
     )
 
 
