@@ -2,24 +2,20 @@
 
 Each statement reads the input tables as views named after them
 (``raw_sales``, ``inbox_files``, ``etl_stats``, ``dim_customer``,
-``dim_product``, ``fact_sales``).  The ``.sql`` files live in ``sql/`` beside
-the jobs; a statement may start with ``{cleansed}``, which expands to the
-shared common table expressions of the cleansing step.
+``dim_product``, ``fact_sales``).  The ``.sql`` files live beside the
+plans that run the jobs, one per job, named after it.
 """
 
 from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIR = Path(__file__).parent / "sql"
+SQL_DIR = Path(__file__).parent
 
 
 def load(name: str) -> str:
-    text = (SQL_DIR / f"{name}.sql").read_text()
-    if "{cleansed}" in text:
-        text = text.replace("{cleansed}", (SQL_DIR / "cleansed_lines.sql").read_text())
-    return text
+    return (SQL_DIR / f"{name}.sql").read_text()
 
 
 def oracle_queries() -> dict[str, str]:
-    return {p.stem: load(p.stem) for p in sorted(SQL_DIR.glob("*.sql")) if p.stem != "cleansed_lines"}
+    return {p.stem: load(p.stem) for p in sorted(SQL_DIR.glob("*.sql"))}

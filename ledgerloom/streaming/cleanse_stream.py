@@ -55,8 +55,13 @@ def outcomes(spark: SparkSession, out: str) -> DataFrame:
 def stream_cleanse(spark: SparkSession, folder: str) -> DataFrame:
     """Cleanse the inbox lines as a stream; the final sinks hold every line once."""
     run = new_work_dir(spark, "stream-cleanse")
-    lines = spark.readStream.schema(schemas.RAW_SALES).option("maxFilesPerTrigger", 1).parquet(
-        f"{folder.rstrip('/')}/raw_sales.parquet"
+    # The folder is watched for raw_sales files; each landed file is one
+    # micro-batch and holds whole inbox files.
+    lines = (
+        spark.readStream.schema(schemas.RAW_SALES)
+        .option("pathGlobFilter", "raw_sales*.parquet")
+        .option("maxFilesPerTrigger", 1)
+        .parquet(folder.rstrip("/"))
     )
     q = start(spark, lines, read_input(spark, folder, "inbox_files"), f"{run}/out", f"{run}/checkpoint")
     q.awaitTermination()
