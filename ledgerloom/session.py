@@ -17,6 +17,9 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Skip capturing the Python call site of every DataFrame operation; the
+    # serial ingest builds many small plans and the capture dominates them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
