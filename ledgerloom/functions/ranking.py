@@ -56,6 +56,38 @@ def _with_buckets(df: DataFrame, lead: str, ascending: bool):
     return df.withColumn("_bucket", _bucket_expr(lead, bounds, ascending)), n
 
 
+def _struct_boundaries(df: DataFrame, cols: list[str], n: int, buckets: int) -> list[Column]:
+    """Sampled boundaries on the whole sort key, as struct literals of the key's types."""
+    if buckets <= 1:
+        return []
+    fraction = min(1.0, buckets * _SAMPLES_PER_BUCKET / max(n, 1))
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & F.col(c).isNotNull()
+    sample = [tuple(r) for r in df.select(*cols).where(complete).sample(False, fraction, 17).collect()]
+    sample.sort()
+    if not sample:
+        return []
+    step = len(sample) / buckets
+    picked = sorted({sample[min(len(sample) - 1, int(step * i))] for i in range(1, buckets)})
+    types = [df.schema[c].dataType for c in cols]
+    return [F.struct(*[F.lit(v).cast(t).alias(c) for v, t, c in zip(row, types, cols)]) for row in picked]
+
+
+def _with_key_buckets(df: DataFrame, cols: list[str]):
+    """Buckets on the full ascending sort key, so one hot leading value spreads over many."""
+    df = df.persist()
+    n = df.count()
+    bounds = _struct_boundaries(df, cols, n, _bucket_count(df, n))
+    if not bounds:
+        return df.withColumn("_bucket", F.lit(0)), n
+    key = F.struct(*[F.col(c).alias(c) for c in cols])
+    below = F.lit(0)
+    for b in bounds:
+        below = below + F.when(b < key, 1).otherwise(0)
+    return df.withColumn("_bucket", below), n
+
+
 def _bucket_offsets(bucketed: DataFrame, total: Column) -> DataFrame:
     per_bucket = bucketed.groupBy("_bucket").agg(total.alias("_bucket_total"))
     w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -71,7 +103,12 @@ def global_row_number(df: DataFrame, order: list[tuple[str, bool]], out: str, ba
     ``order`` lists (column, ascending) pairs and must order rows totally.
     """
     lead, lead_asc = order[0]
-    bucketed, n = _with_buckets(df, lead, lead_asc)
+    if all(a for _, a in order):
+        # A total ascending order: bucket on the whole key, so that rows sharing
+        # a hot leading value (one large file, say) are split across buckets.
+        bucketed, n = _with_key_buckets(df, [c for c, _ in order])
+    else:
+        bucketed, n = _with_buckets(df, lead, lead_asc)
     if n == 0:
         return df.withColumn(out, F.lit(None).cast("bigint"))
     offsets = _bucket_offsets(bucketed, F.count(F.lit(1)))
