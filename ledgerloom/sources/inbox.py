@@ -2,8 +2,7 @@
 
 The inbox arrives as two tables: ``inbox_files`` (one row per file with its
 header line) and ``raw_sales`` (one row per data line, fields already bound to
-the normalised column names).  ``read_csv_inbox`` in ``csv_files`` builds the
-same two tables from a folder of real CSV files.
+the normalised column names).
 """
 
 from __future__ import annotations
