@@ -150,8 +150,9 @@ def _batch(t):
         rows,
         ts,
         1,
+        keep=materialize,
     )
-    return load.BatchChanges(*[materialize(getattr(ch, f)) for f in ch.__dataclass_fields__])
+    return ch
 
 
 def _sk_of_vid(t, spec, inserts, facts, prefix):
