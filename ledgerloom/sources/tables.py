@@ -7,6 +7,7 @@ typed DataFrame, so a fresh warehouse behaves like an empty one.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,10 +38,19 @@ def empty(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read one Parquet dataset bound to ``schema``; empty when absent."""
+    """Read one Parquet dataset bound to ``schema``; empty when absent.
+
+    A folder written from an empty result holds no data files, so there is no
+    schema to infer; it reads as empty too.
+    """
     if not _exists(spark, path):
         return empty(spark, schema)
-    return conform(spark.read.parquet(path), schema)
+    try:
+        return conform(spark.read.parquet(path), schema)
+    except AnalysisException as e:
+        if e.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return empty(spark, schema)
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:

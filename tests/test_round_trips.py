@@ -64,3 +64,13 @@ def test_distinct_ids_approx_close_to_exact(spark, medium):
     for r in per_file:
         e = exact[r["value"]]
         assert abs(r["approx_distinct"] - e) <= max(2.0, 0.05 * e), (r, e)
+
+
+def test_folder_of_an_empty_result_reads_as_empty(spark, tmp_path):
+    from ledgerloom import schemas
+    from ledgerloom.sources.tables import read_parquet
+
+    path = str(tmp_path / "empty_mart")
+    spark.createDataFrame([], schemas.ETL_STATS).where("false").write.parquet(path)
+    df = read_parquet(spark, path, schemas.ETL_STATS)
+    assert df.count() == 0 and df.schema == read_parquet(spark, str(tmp_path / "absent"), schemas.ETL_STATS).schema
