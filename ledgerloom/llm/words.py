@@ -10,6 +10,8 @@ import numpy as np
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Everything in ASCII but letters and digits: words then differ by no punctuation.
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 # The low n bytes of a 64-bit word, n from 0 to 8.
@@ -27,11 +29,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, at: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(start, end, words per text) of the words of texts that start at ``at`` in ``data``."""
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(at) - 1, np.int64)
-    inside = ~SPACE[data]
+    inside = ~space[data]
     fresh = np.ones(len(data) + 1, bool)
     fresh[1:-1] = ~inside[:-1]
     fresh[at] = True
@@ -58,10 +60,10 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return out
 
 
-def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word in order, words per text)."""
+def word_hashes(data: np.ndarray, at: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word in order, words per text); ``space`` marks the bytes between words."""
     data = LOWER[data]
-    start, end, counts = word_spans(data, at)
+    start, end, counts = word_spans(data, at, space)
     return span_hashes(data, start, end), counts
 
 
