@@ -57,3 +57,15 @@ def text_pieces(text: pa.Array | pa.ChunkedArray, most_bytes: int = 1 << 22) ->
         hi = max(lo + 1, int(np.searchsorted(at, at[lo] + most_bytes, "right")) - 1)
         yield lo, hi, data[at[lo] : at[hi]], at[lo : hi + 1] - at[lo]
         lo = hi
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """(doc_id, text, label) of at most ``most`` documents, chosen by the hash of their id.
+
+    The sample bounds what a classifier learns from.  Its ids are chosen among
+    the labels first, so that they fit a broadcast and no text is shuffled.
+    Rows without id or label are left out; of repeated labels one counts.
+    """
+    chosen = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(label).cast("int").alias("label")).where("doc_id is not null and label is not null")
+    chosen = chosen.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
