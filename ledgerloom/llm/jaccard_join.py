@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.common import cut, stored, table, text_pieces
-from ledgerloom.llm.components import components
+from ledgerloom.llm.components import components, pairs_apart
 from ledgerloom.llm.words import STEP, distinct_per_text, mix, shingle_hashes, word_hashes
 
 WORDS = 5
@@ -242,9 +242,9 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     met = stored(_prefixes(docs, rank, shards).groupBy("shard").applyInPandas(_meet, "run long, a long, b long"), "shared-prefixes")
 
     pairs = met.where("b <> 0").selectExpr("least(a, b) a", "greatest(a, b) b").distinct()
-    runs = met.where("b = 0").selectExpr("run", "shiftleft(shiftright(a, 1), 1) as set_id", "a & 1 = 1 as short", "(a & 255) div 2 as size")
+    runs = met.where("b = 0").selectExpr("run", "shiftleft(shiftright(a, 1), 1) as id", "a & 1 = 1 as short", "(a & 255) div 2 as size")
     classes = cut(rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    named = pairs.selectExpr("a as set_id").union(pairs.selectExpr("b as set_id")).union(runs.select("set_id")).distinct()
+    named = pairs.selectExpr("a as set_id").union(pairs.selectExpr("b as set_id")).union(runs.selectExpr("id as set_id")).distinct()
     slots = classes.join(named, "set_id", "left_semi").select(F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_SLOTS)).cast("int").alias("slot")).distinct()
     wanted = np.zeros(WANTED_SLOTS, bool)
     wanted[slots.toPandas()["slot"].to_numpy(np.int64)] = True
@@ -252,16 +252,8 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
 
     links = cut(_verified(pairs, sets))
     # Members of a run that are still apart: every pair across two groups is compared.
-    groups = components(links)
-    runs = runs.join(groups.select(F.col("node").alias("set_id"), F.col("component").alias("part")), "set_id", "left").withColumn("part", F.coalesce("part", "set_id"))
-    split = runs.groupBy("run").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi").select("run")
-    runs = cut(runs.join(split, "run", "left_semi"))
-    parts = runs.select("run", "part").distinct()
-    across = parts.selectExpr("run", "part as part_a").join(parts.selectExpr("run", "part as part_b"), "run").where("part_a < part_b")
-    left, right = (runs.selectExpr("run", f"part as part_{s}", f"set_id as {s}", f"short as short_{s}", f"size as size_{s}") for s in "ab")
-    apart = across.join(left, ["run", "part_a"]).join(right, ["run", "part_b"])
-    apart = apart.where(f"abs(size_a - size_b) <= {SIZE_REACH} and ((short_a and size_a <= size_b) or (short_b and size_b <= size_a))")
-    links = links.union(_verified(apart.selectExpr("least(a, b) a", "greatest(a, b) b").distinct(), sets))
+    near = f"abs(size_a - size_b) <= {SIZE_REACH} and ((short_a and size_a <= size_b) or (short_b and size_b <= size_a))"
+    links = links.union(_verified(pairs_apart(runs, links, near), sets))
 
     groups = components(links).select(F.col("node").alias("set_id"), "component")
     named = classes.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
