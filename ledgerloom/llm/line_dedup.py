@@ -23,6 +23,9 @@ SIMILARITY = 0.8
 BLOCKS, BLOCK_BITS = 4, 16
 # Pairs that differ in more bits than this are too far apart for the edit similarity above.
 MOST_BITS = 16
+# Lines are compared in stretches of so many characters: the time then grows with their length,
+# not its square, and the edits counted are never fewer than the least possible.
+STRETCH = 256
 # Slots of the fixed-size table that names the lines or documents a step needs.
 SLOTS = 1 << 22
 
@@ -35,8 +38,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _simhashes(lines: DataFrame) -> DataFrame:
-    """(doc, place, key, hash) with the majority of each bit over the line's words."""
-    words = lines.select("doc", "place", "key", F.explode(F.split("line", " ")).alias("word")).select("doc", "place", "key", F.xxhash64("word").alias("h"))
+    """(doc, place, key, hash) with the majority of each bit over the line's different words."""
+    words = lines.select("doc", "place", "key", F.explode(F.array_distinct(F.split("line", " "))).alias("word")).select("doc", "place", "key", F.xxhash64("word").alias("h"))
     # Each sum counts two bits, 32 places apart.
     sums = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit((1 << 32) + 1))).alias(f"s{k}") for k in range(32)]
     counted = words.groupBy("doc", "place", "key").agg(F.count("*").alias("n"), *sums)
@@ -69,9 +72,11 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs (a, b) of keys whose lines have the edit similarity asked for."""
     for side in "ab":
         pairs = pairs.join(lines.selectExpr(f"key as {side}", f"line as line_{side}", f"hash as hash_{side}"), side)
-    most = f"cast(floor({1 - SIMILARITY:.4f} * greatest(length(line_a), length(line_b))) as int)"
-    near = pairs.where(f"bit_count(hash_a ^ hash_b) <= {MOST_BITS}")
-    return near.where(f"levenshtein(line_a, line_b, {most}) >= 0").select("a", "b")
+    longer, shorter = "greatest(length(line_a), length(line_b))", "least(length(line_a), length(line_b))"
+    edits = f"""aggregate(sequence(0, {longer} div {STRETCH}), 0, (sum, k) ->
+        sum + levenshtein(substr(line_a, {STRETCH} * k + 1, {STRETCH}), substr(line_b, {STRETCH} * k + 1, {STRETCH})))"""
+    near = f"bit_count(hash_a ^ hash_b) <= {MOST_BITS} and {shorter} >= {SIMILARITY} * {longer}"
+    return pairs.where(f"case when {near} then {edits} <= {1 - SIMILARITY:.4f} * {longer} else false end").select("a", "b")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
