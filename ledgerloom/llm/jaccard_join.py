@@ -3,13 +3,13 @@
 Prefix filtering under several global token orders.  In any fixed order of all
 shingles, two sets that are similar enough share one of their first shingles.
 The first order finds the candidates: prefixes are dealt to shards as packed
-arrays and met there.  The other orders must agree too: candidates whose
-prefixes share nothing under one of them are dropped before whole sets are
-fetched and compared exactly.
+arrays and met there.  128 further orders, each over a part of all shingles,
+must agree as well: similar sets start with the same shingle in most of them.
+Whole sets are fetched and compared exactly only for candidates that pass.
 
-All orders put shingles that many documents hold last, after a fixed-size
-table of counts over all documents; any order keeps the join exact, this one
-keeps prefixes rare.
+The first order puts shingles that many documents hold last, after a
+fixed-size table of counts over all documents; any order keeps the join exact,
+this one keeps prefixes rare.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.common import cut, stored, table, text_pieces
@@ -29,7 +29,9 @@ from ledgerloom.llm.words import STEP, distinct_per_text, mix, shingle_hashes, w
 WORDS = 5
 # Similarity as a fraction: 3/4.
 NUM, DEN = 3, 4
-ORDERS = 3
+# Of each further order one bit of the first shingle is kept.  At the least similarity 16 of 128
+# bits differ on average; more than 40 do for fewer than one such pair in a hundred million.
+ORDERS, MOST_APART = 128, 40
 SLOT_BITS = 20
 WANTED_SLOTS = 1 << 22
 ENTRIES_PER_SHARD = 500_000
@@ -54,16 +56,25 @@ def _first(sizes: np.ndarray, num: int, den: int) -> np.ndarray:
     return np.where(sizes > 0, sizes - (num * sizes + den - 1) // den + 1, 0)
 
 
-def _ordered(values: np.ndarray, sizes: np.ndarray, rank: np.ndarray, order: int) -> np.ndarray:
-    """Every set's shingles as keys of the given order, sorted."""
+def _ordered(values: np.ndarray, sizes: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Every set's shingles as keys of the first order, sorted."""
     common = rank[values >> np.uint64(64 - SLOT_BITS)].astype(np.uint64)
-    keys = common << np.uint64(58) | mix(values + mix(np.array([order + 1], np.uint64))) >> np.uint64(6)
+    keys = common << np.uint64(58) | mix(values + STEP) >> np.uint64(6)
     at = np.concatenate([[0], np.cumsum(sizes)])
     for lo, hi in zip(at[:-1].tolist(), at[1:].tolist()):
         keys[lo:hi].sort()
     return keys
 
 
+def _starts(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """One bit of each set's first shingle in each further order, as two integers a set."""
+    part = np.repeat(np.arange(len(sizes)), sizes) * ORDERS + (values >> np.uint64(57)).astype(np.int64)
+    first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])) if len(part) else part
+    bits = np.zeros(len(sizes) * ORDERS, bool)
+    bits[part[first]] = mix(values[first]) & np.uint64(1)
+    return np.packbits(bits).view(np.int64).reshape(-1, 2)
+
+
 def _within(sizes: np.ndarray, take: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(index of the first ``take`` values of each set, their set, their place in it)."""
     row = np.repeat(np.arange(len(sizes)), take)
@@ -72,28 +83,29 @@ def _within(sizes: np.ndarray, take: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _describe(docs: DataFrame) -> DataFrame:
-    """One row per document (doc_id, n_shingles, set_id), and rows with counts of shingles by slot."""
+    """One row per document (doc_id, n_shingles, set_id, starts), and rows with counts of shingles by slot."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SLOT_BITS, np.uint32)
-        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()]
-        names = ["doc_id", "n_shingles", "set_id", "part", "counts"]
+        kinds = [pa.int64()] * 5 + [pa.int32(), pa.binary()]
+        names = ["doc_id", "n_shingles", "set_id", "start_1", "start_2", "part", "counts"]
         for batch in batches:
-            sizes, ids = [], []
+            sizes, ids, starts = [], [], []
             for _, _, values, n, own in _sets(batch.column("text")):
                 counts += np.bincount((values >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=1 << SLOT_BITS).astype(np.uint32)
                 sizes.append(n)
                 ids.append(own.view(np.int64))
+                starts.append(_starts(values, n))
             if len(batch):
                 none = pa.nulls(len(batch))
-                columns = [batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ids)), none, none]
+                columns = [batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ids)), *map(pa.array, np.ascontiguousarray(np.concatenate(starts).T)), none, none]
                 yield pa.record_batch([c.cast(k) for c, k in zip(columns, kinds)], names=names)
         if counts.any():
             parts = [x.tobytes() for x in np.split(counts, 64)]
             none = pa.nulls(64, pa.int64())
-            yield pa.record_batch([none, none, none, pa.array(range(64), pa.int32()), pa.array(parts, pa.binary())], names=names)
+            yield pa.record_batch([none] * 5 + [pa.array(range(64), pa.int32()), pa.array(parts, pa.binary())], names=names)
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, part int, counts binary")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, start_1 long, start_2 long, part int, counts binary")
 
 
 def _ranks(described: DataFrame) -> np.ndarray:
@@ -140,7 +152,7 @@ def _prefixes(docs: DataFrame, rank, shards: int) -> DataFrame:
                 index, row, place = _within(sizes, take)
                 # The smaller set of a pair meets the other within a shorter prefix; the lowest bit marks it.
                 short = place < _first(sizes, 2 * NUM, NUM + DEN)[row]
-                held.append((_ordered(values, sizes, rank.value, 0)[index], ids[row] | short.astype(np.uint64)))
+                held.append((_ordered(values, sizes, rank.value)[index], ids[row] | short.astype(np.uint64)))
                 if sum(len(x[0]) for x in held) >= ENTRIES_PER_FLUSH:
                     yield flush()
         if held:
@@ -186,40 +198,40 @@ def _meet(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def _whole_sets(docs: DataFrame, rank, wanted) -> DataFrame:
-    """Shingles and further prefixes of the documents whose slot is wanted."""
+def _whole_sets(docs: DataFrame, wanted) -> DataFrame:
+    """Set ids and shingles of the documents whose slot is wanted.
+
+    Half of each hash tells the shingles of two documents apart well enough,
+    and halves what is moved to compare them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(pa.array(wanted.value[batch.column("slot").to_numpy()]))
             for _, _, values, sizes, ids in _sets(batch.column("text")):
-                ends = np.concatenate([[0], np.cumsum(sizes)])
-                take = _first(sizes, NUM, DEN)
-                index = _within(sizes, take)[0]
-                cuts = pa.array(np.concatenate([[0], np.cumsum(take)]).astype(np.int32))
-                more = [pa.ListArray.from_arrays(cuts, pa.array((_ordered(values, sizes, rank.value, k)[index] >> np.uint64(20)).astype(np.uint32).view(np.int32))) for k in range(1, ORDERS)]
-                whole = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.view(np.int64)))
-                yield pa.record_batch([pa.array(ids.view(np.int64)), whole, *more], names=["set_id", "shingles", *(f"order_{k}" for k in range(1, ORDERS))])
+                cuts = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32))
+                whole = pa.ListArray.from_arrays(cuts, pa.array((values >> np.uint64(32)).astype(np.uint32).view(np.int32)))
+                yield pa.record_batch([pa.array(ids.view(np.int64)), whole], names=["set_id", "shingles"])
 
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_SLOTS)).alias("slot")
-    return docs.select("text", slot).mapInArrow(run, "set_id long, shingles array<long>, " + ", ".join(f"order_{k} array<int>" for k in range(1, ORDERS)))
+    return docs.select("text", _slot().alias("slot")).mapInArrow(run, "set_id long, shingles array<int>")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that share a prefix under every further order and are similar enough."""
-    orders = [f"order_{k}" for k in range(1, ORDERS)]
+def _slot() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_SLOTS)).cast("int")
 
-    def with_both(pairs: DataFrame, columns: list[str]) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(sets.select(F.col("set_id").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
-        return pairs
 
-    agreed = with_both(pairs, orders)
-    for c in orders:
-        agreed = agreed.where(F.arrays_overlap(f"{c}_a", f"{c}_b"))
-    both = with_both(cut(agreed.select("a", "b")), ["shingles"])
-    shared = both.select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).alias("shared"), (F.size("shingles_a") + F.size("shingles_b")).alias("total"))
-    return shared.where(DEN * F.col("shared").cast("long") >= NUM * (F.col("total") - F.col("shared"))).select("a", "b")
+def _verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set ids whose sets are similar enough, after comparing whole sets."""
+    pairs = cut(pairs)
+    named = pairs.selectExpr("a as set_id").union(pairs.selectExpr("b as set_id")).distinct()
+    slots = classes.join(named, "set_id", "left_semi").select(_slot().alias("slot")).distinct().toPandas()
+    wanted = np.zeros(WANTED_SLOTS, bool)
+    wanted[slots["slot"].to_numpy(np.int64)] = True
+    sets = stored(_whole_sets(docs, docs.sparkSession.sparkContext.broadcast(wanted)), "compared-sets")
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("set_id").alias(side), F.col("shingles").alias(f"shingles_{side}")), side)
+    shared = pairs.select("a", "b", F.size(F.array_intersect("shingles_a", "shingles_b")).cast("long").alias("shared"), (F.size("shingles_a") + F.size("shingles_b")).alias("total"))
+    return cut(shared.where(DEN * F.col("shared") >= NUM * (F.col("total") - F.col("shared"))).select("a", "b").distinct())
 
 
 def jaccard_components(docs: DataFrame) -> DataFrame:
@@ -236,24 +248,22 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stored(_describe(docs), "shingle-sets")
     rank = spark.sparkContext.broadcast(_ranks(described))
-    rows = described.where("part is null").select("doc_id", "n_shingles", "set_id")
+    rows = described.where("part is null").select("doc_id", "n_shingles", "set_id", "start_1", "start_2")
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     shards = max(64, int(total * (1 - NUM / DEN)) // ENTRIES_PER_SHARD)
     met = stored(_prefixes(docs, rank, shards).groupBy("shard").applyInPandas(_meet, "run long, a long, b long"), "shared-prefixes")
 
+    classes = cut(rows.where("n_shingles > 0").groupBy("set_id").agg(*(F.min(c).alias(c) for c in ("doc_id", "start_1", "start_2"))))
+    apart = f"bit_count(start_1_a ^ start_1_b) + bit_count(start_2_a ^ start_2_b) <= {MOST_APART}"
     pairs = met.where("b <> 0").selectExpr("least(a, b) a", "greatest(a, b) b").distinct()
-    runs = met.where("b = 0").selectExpr("run", "shiftleft(shiftright(a, 1), 1) as id", "a & 1 = 1 as short", "(a & 255) div 2 as size")
-    classes = cut(rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    named = pairs.selectExpr("a as set_id").union(pairs.selectExpr("b as set_id")).union(runs.selectExpr("id as set_id")).distinct()
-    slots = classes.join(named, "set_id", "left_semi").select(F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_SLOTS)).cast("int").alias("slot")).distinct()
-    wanted = np.zeros(WANTED_SLOTS, bool)
-    wanted[slots.toPandas()["slot"].to_numpy(np.int64)] = True
-    sets = stored(_whole_sets(docs, rank, spark.sparkContext.broadcast(wanted)).join(named, "set_id", "left_semi").dropDuplicates(["set_id"]), "compared-sets")
-
-    links = cut(_verified(pairs, sets))
+    for s in "ab":
+        pairs = pairs.join(classes.selectExpr(f"set_id as {s}", f"start_1 as start_1_{s}", f"start_2 as start_2_{s}"), s)
+    links = _verified(pairs.where(apart).select("a", "b"), classes, docs)
     # Members of a run that are still apart: every pair across two groups is compared.
-    near = f"abs(size_a - size_b) <= {SIZE_REACH} and ((short_a and size_a <= size_b) or (short_b and size_b <= size_a))"
-    links = links.union(_verified(pairs_apart(runs, links, near), sets))
+    runs = met.where("b = 0").selectExpr("run", "shiftleft(shiftright(a, 1), 1) as id", "a & 1 = 1 as short", "(a & 255) div 2 as size")
+    runs = runs.join(classes.selectExpr("set_id as id", "start_1", "start_2"), "id")
+    sizes = f"abs(size_a - size_b) <= {SIZE_REACH} and ((short_a and size_a <= size_b) or (short_b and size_b <= size_a))"
+    links = links.union(_verified(pairs_apart(runs, links, f"{apart} and {sizes}"), classes, docs))
 
     groups = components(links).select(F.col("node").alias("set_id"), "component")
     named = classes.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
