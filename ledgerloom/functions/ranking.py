@@ -1,97 +1,35 @@
 """Distributed global numbering and running totals.
 
 A plain ``Window.orderBy(...)`` without a partition moves every row into one
-task.  These helpers split the ordered domain into contiguous buckets by sampled
-boundaries on the leading sort column, number or total the rows inside each
-bucket with a partitioned window, and add each bucket's offset from a tiny
-table of bucket totals (at most ``buckets + 1`` rows, broadcast).  Rows with an
-equal leading value always share a bucket, so ties are handled inside one
-window exactly as a global window would.
+task.  These helpers deal the rows out in ranges of the full sort key, store
+them with the number of their range, number or total the rows inside each range
+with a partitioned window, and add each range's offset from a tiny table of
+range totals (one row per shuffle partition, broadcast).
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROWS_PER_BUCKET = 200_000
-_SAMPLES_PER_BUCKET = 64
-
-
-def _bucket_count(df: DataFrame, n: int) -> int:
-    limit = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(limit * 4, math.ceil(n / _ROWS_PER_BUCKET)))
-
-
-def _boundaries(df: DataFrame, col: str, n: int, buckets: int) -> list:
-    if buckets <= 1:
-        return []
-    fraction = min(1.0, buckets * _SAMPLES_PER_BUCKET / max(n, 1))
-    sample = [r[0] for r in df.select(col).where(F.col(col).isNotNull()).sample(False, fraction, 17).collect()]
-    sample.sort()
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    bounds = sorted({sample[min(len(sample) - 1, int(step * i))] for i in range(1, buckets)})
-    return bounds
-
-
-def _bucket_expr(col: str, bounds: list, ascending: bool) -> Column:
-    if not bounds:
-        return F.lit(0)
-    below = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b < F.col(col)))
-    below = F.coalesce(below, F.lit(0))
-    return below if ascending else F.lit(len(bounds)) - below
-
+from ledgerloom.session import checkpoint_root
 
-def _with_buckets(df: DataFrame, lead: str, ascending: bool):
-    # Counting, sampling and the final pass all read the input: keep it cached.
-    # A lost cached block is recomputed from lineage.
-    df = df.persist()
-    n = df.count()
-    buckets = _bucket_count(df, n)
-    bounds = _boundaries(df, lead, n, buckets)
-    return df.withColumn("_bucket", _bucket_expr(lead, bounds, ascending)), n
 
+def _in_ranges(df: DataFrame, sort: list[Column]) -> DataFrame:
+    """The rows with ``_bucket``, the number of their range of the sort key.
 
-def _struct_boundaries(df: DataFrame, cols: list[str], n: int, buckets: int) -> list[Column]:
-    """Sampled boundaries on the whole sort key, as struct literals of the key's types."""
-    if buckets <= 1:
-        return []
-    fraction = min(1.0, buckets * _SAMPLES_PER_BUCKET / max(n, 1))
-    complete = F.lit(True)
-    for c in cols:
-        complete = complete & F.col(c).isNotNull()
-    sample = [tuple(r) for r in df.select(*cols).where(complete).sample(False, fraction, 17).collect()]
-    sample.sort()
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    picked = sorted({sample[min(len(sample) - 1, int(step * i))] for i in range(1, buckets)})
-    types = [df.schema[c].dataType for c in cols]
-    return [F.struct(*[F.lit(v).cast(t).alias(c) for v, t, c in zip(row, types, cols)]) for row in picked]
-
-
-def _with_key_buckets(df: DataFrame, cols: list[str]):
-    """Buckets on the full ascending sort key, so one hot leading value spreads over many."""
-    df = df.persist()
-    n = df.count()
-    bounds = _struct_boundaries(df, cols, n, _bucket_count(df, n))
-    if not bounds:
-        return df.withColumn("_bucket", F.lit(0)), n
-    key = F.struct(*[F.col(c).alias(c) for c in cols])
-    below = F.lit(0)
-    for b in bounds:
-        below = below + F.when(b < key, 1).otherwise(0)
-    return df.withColumn("_bucket", below), n
+    They are stored in the shared checkpoint folder, because ranges come from
+    a sample and must be the same for counting and for numbering.
+    """
+    checkpoint_root(df.sparkSession)
+    ranges = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(ranges, *sort).withColumn("_bucket", F.spark_partition_id()).checkpoint()
 
 
 def _bucket_offsets(bucketed: DataFrame, total: Column) -> DataFrame:
     per_bucket = bucketed.groupBy("_bucket").agg(total.alias("_bucket_total"))
     w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # At most buckets + 1 rows: a single-partition window and a broadcast are bounded.
+    # One row per range: a single-partition window and a broadcast are bounded.
     return F.broadcast(
         per_bucket.withColumn("_offset", F.coalesce(F.sum("_bucket_total").over(w), F.lit(0))).drop("_bucket_total")
     )
@@ -102,17 +40,9 @@ def global_row_number(df: DataFrame, order: list[tuple[str, bool]], out: str, ba
 
     ``order`` lists (column, ascending) pairs and must order rows totally.
     """
-    lead, lead_asc = order[0]
-    if all(a for _, a in order):
-        # A total ascending order: bucket on the whole key, so that rows sharing
-        # a hot leading value (one large file, say) are split across buckets.
-        bucketed, n = _with_key_buckets(df, [c for c, _ in order])
-    else:
-        bucketed, n = _with_buckets(df, lead, lead_asc)
-    if n == 0:
-        return df.withColumn(out, F.lit(None).cast("bigint"))
-    offsets = _bucket_offsets(bucketed, F.count(F.lit(1)))
     sort = [F.col(c).asc_nulls_first() if a else F.col(c).desc_nulls_last() for c, a in order]
+    bucketed = _in_ranges(df, sort)
+    offsets = _bucket_offsets(bucketed, F.count(F.lit(1)))
     w = Window.partitionBy("_bucket").orderBy(*sort)
     base_col = base if isinstance(base, Column) else F.lit(base)
     return (
@@ -128,11 +58,9 @@ def running_total(df: DataFrame, key: str, value: str, out: str, ascending: bool
     ``key`` must be unique per row (pre-aggregate ties first); the result is
     then the RANGE-frame running sum of a global window.
     """
-    bucketed, n = _with_buckets(df, key, ascending)
-    if n == 0:
-        return df.withColumn(out, F.lit(None).cast(df.schema[value].dataType))
-    offsets = _bucket_offsets(bucketed, F.sum(value))
     sort = F.col(key).asc() if ascending else F.col(key).desc()
+    bucketed = _in_ranges(df, [sort])
+    offsets = _bucket_offsets(bucketed, F.sum(value))
     w = Window.partitionBy("_bucket").orderBy(sort).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         bucketed.join(offsets, "_bucket")

@@ -55,14 +55,10 @@ def outcomes(spark: SparkSession, out: str) -> DataFrame:
 def stream_cleanse(spark: SparkSession, folder: str) -> DataFrame:
     """Cleanse the inbox lines as a stream; the final sinks hold every line once."""
     run = new_work_dir(spark, "stream-cleanse")
-    # The folder is watched for raw_sales files; each landed file is one
-    # micro-batch and holds whole inbox files.
-    lines = (
-        spark.readStream.schema(schemas.RAW_SALES)
-        .option("pathGlobFilter", "raw_sales*.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder.rstrip("/"))
-    )
+    # All files that have landed make one micro-batch, so that an inbox file
+    # whose lines lie in several of them is judged whole.
+    # A pattern matches the table both as one file and as a folder of part files.
+    lines = spark.readStream.schema(schemas.RAW_SALES).parquet(f"{folder.rstrip('/')}/raw_sales[.]parquet")
     q = start(spark, lines, read_input(spark, folder, "inbox_files"), f"{run}/out", f"{run}/checkpoint")
     q.awaitTermination()
     return outcomes(spark, f"{run}/out")

@@ -4,23 +4,32 @@ from __future__ import annotations
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from ledgerloom.functions import ranking
 from ledgerloom.functions.ranking import global_row_number, running_total
 
 
-def test_numbering_splits_a_hot_leading_value(spark, monkeypatch):
-    # Small buckets so that a few thousand rows need many of them.
-    monkeypatch.setattr(ranking, "_ROWS_PER_BUCKET", 100)
+def test_numbering_splits_a_hot_leading_value(spark):
     rows = [(1 if i % 3 else i % 7 + 2, f"t{i:05d}") for i in range(3000)]
     df = spark.createDataFrame(rows, "batch long, tid string")
     out = global_row_number(df, [("batch", True), ("tid", True)], "n", base=10)
     got = {(r["batch"], r["tid"]): r["n"] for r in out.collect()}
     want = {k: 11 + i for i, k in enumerate(sorted(rows))}
     assert got == want
-    buckets, _ = ranking._with_key_buckets(df, ["batch", "tid"])
-    per_bucket = [r[1] for r in buckets.groupBy("_bucket").count().collect()]
-    assert max(per_bucket) < 1000
+    ranges = ranking._in_ranges(df, [F.col("batch"), F.col("tid")])
+    per_range = [r[1] for r in ranges.groupBy("_bucket").count().collect()]
+    assert max(per_range) < 1000
+
+
+def test_numbering_with_very_many_ranges(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "2000")
+    try:
+        got = global_row_number(spark.range(5000).selectExpr("5000 - id as a"), [("a", True)], "n").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert sorted((r["a"], r["n"]) for r in got) == [(i, i) for i in range(1, 5001)]
 
 
 @settings(max_examples=25, deadline=None)

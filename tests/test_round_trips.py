@@ -74,3 +74,16 @@ def test_folder_of_an_empty_result_reads_as_empty(spark, tmp_path):
     spark.createDataFrame([], schemas.ETL_STATS).where("false").write.parquet(path)
     df = read_parquet(spark, path, schemas.ETL_STATS)
     assert df.count() == 0 and df.schema == read_parquet(spark, str(tmp_path / "absent"), schemas.ETL_STATS).schema
+
+
+def test_stream_cleanse_reads_a_table_of_part_files(spark, small, tmp_path):
+    from ledgerloom.plans import cleansing
+    from ledgerloom.streaming.cleanse_stream import stream_cleanse
+
+    # Lines of one inbox file land in several part files.
+    for name in ("raw_sales", "inbox_files"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    columns = ["file_name", "line_no", "outcome", "rejection_reason"]
+    got = stream_cleanse(spark, str(tmp_path)).select(columns)
+    want = cleansing.cleanse_rows(spark, small).select(columns)
+    assert want.count() > 0 and got.exceptAll(want).count() == want.exceptAll(got).count() == 0
