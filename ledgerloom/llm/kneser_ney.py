@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.common import fold_of, stored, table, text_pieces
+from ledgerloom.llm.common import fold_of, table, text_pieces
 from ledgerloom.llm.words import STEP, mix, word_hashes
 
 # Words are told apart by 48 bits of their hash; two values stand for the start and end of a text.
 START, END = np.uint64(1), np.uint64(2)
-TOKENS_PER_FLUSH = 4_000_000
+TOKENS_PER_FLUSH = 1_000_000
 BYTES_PER_SHARD = 8_000_000
 # A word's successors are dealt to this many shards, as some words have very many.
 SALTS = 8
@@ -186,8 +186,9 @@ class Model:
         return np.log10(p), times[token_at] > 0, np.log10(base)[token_at]
 
 
-WORD_COLUMNS = ["<u8", "<u4", "<u4", "<u4", "<u4", "<u4", "<u8"]
-PAIR_COLUMNS = ["<u8", "<u4"]
+# Key, count, words before it, successors seen once, twice and more, and all their counts; key and count of a pair.
+WORD_COLUMNS = ["<u8", "<u8", "<u4", "<u4", "<u4", "<u4", "<u8"]
+PAIR_COLUMNS = ["<u8", "<f4"]
 
 
 def _word_shard(names: np.ndarray, shards: int) -> np.ndarray:
@@ -224,7 +225,7 @@ def train(docs: DataFrame, model_folder: str | None = None) -> Model:
         keys = _pair(before, token)
         order = np.argsort(keys)
         shard = int(rows["shard"].iloc[0])
-        _write(f"{folder}/pairs-{shard}", keys[order], times[order].astype(np.uint32))
+        _write(f"{folder}/pairs-{shard}", keys[order], times[order].astype(PAIR_COLUMNS[1]))
         none = np.zeros(len(times), np.int64)
         both = _sums(
             np.concatenate([token, before]),
@@ -236,25 +237,35 @@ def train(docs: DataFrame, model_folder: str | None = None) -> Model:
         order = np.argsort(to, kind="stable")
         at = np.searchsorted(to[order], np.arange(shards + 1))
         full = np.flatnonzero(np.diff(at))
-        packed = [np.concatenate([c[order[at[s] : at[s + 1]]].astype(np.uint64) for c in both]).tobytes() for s in full]
+        packed = [b"".join(c[order[at[s] : at[s + 1]]].astype(t).tobytes() for c, t in zip(both, WORD_COLUMNS)) for s in full]
         counts = [float((times == k).sum()) for k in range(1, 5)]
         figures = pd.DataFrame({"shard": [shard], "kind": ["pairs"], "packed": [b""], "n": [len(times)], "counts": [counts], "tokens": [0]})
         return pd.concat([figures, pd.DataFrame({"shard": full, "kind": "words", "packed": packed, "n": 0, "counts": None, "tokens": 0})])
 
     def words(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = [np.frombuffer(x, np.uint64).reshape(7, -1) for x in rows["packed"]]
-        found = _sums(*np.concatenate(parts, 1))
+        figures = rows[rows["kind"] == "pairs"]
+        rows = rows[rows["kind"] == "words"]
+        if rows.empty:
+            return figures
+        width = sum(np.dtype(t).itemsize for t in WORD_COLUMNS)
+        parts: list[list[np.ndarray]] = [[] for _ in WORD_COLUMNS]
+        for x in rows["packed"]:
+            at = 0
+            for part, t in zip(parts, WORD_COLUMNS):
+                part.append(np.frombuffer(x, t, len(x) // width, at))
+                at += part[-1].nbytes
+        found = _sums(*(np.concatenate(part) for part in parts))
         shard = int(rows["shard"].iloc[0])
         _write(f"{folder}/words-{shard}", *(c.astype(t) for c, t in zip(found, WORD_COLUMNS)))
         times, preceding = found[1], found[2]
         counts = [float((preceding == k).sum()) for k in range(1, 5)] + [float((times > 0).sum())]
-        return pd.DataFrame({"shard": [shard], "kind": ["words"], "packed": [b""], "n": [len(times)], "counts": [counts], "tokens": [times.sum()]})
+        own = pd.DataFrame({"shard": [shard], "kind": ["words"], "packed": [b""], "n": [len(times)], "counts": [counts], "tokens": [times.sum()]})
+        return pd.concat([figures, own])
 
     schema = "shard int, kind string, packed binary, n long, counts array<double>, tokens long"
     counted = docs.mapInArrow(lambda batches: _count(batches, shards), "shard int, before binary, token binary, times binary")
-    first = stored(counted.groupBy("shard").applyInPandas(pairs, schema), "bigram-words")
-    second = first.where("kind = 'words'").groupBy("shard").applyInPandas(words, schema)
-    rows = first.where("kind = 'pairs'").union(second).drop("packed").collect()
+    # The figures of each shard of pairs travel with its words.
+    rows = counted.groupBy("shard").applyInPandas(pairs, schema).groupBy("shard").applyInPandas(words, schema).drop("packed").collect()
 
     sizes = {kind: np.zeros(shards, np.int64) for kind in ("pairs", "words")}
     for r in rows:
