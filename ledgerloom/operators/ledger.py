@@ -127,3 +127,17 @@ def inbox_backlog(pending: DataFrame, inbox_files: DataFrame, raw_sales: DataFra
             F.min("arrived_at").alias("oldest_arrival"),
         )
     )
+
+
+def ingest_outcome_summary(ledger: DataFrame, runs: DataFrame) -> DataFrame:
+    """Files of each ingest run by outcome and failure reason.
+
+    A file counts once per run, by its last attempt there.  Attempts that no
+    run made (files loaded by hand) count together as the run null.
+    """
+    attempts = ledger.join(runs.withColumnRenamed("ledger_id", "id"), "id", "left")
+    last = F.max(F.struct("processed_at", "id", "status", F.coalesce("error_message", F.lit("")).alias("reason"))).alias("last")
+    files = attempts.groupBy("run_id", "file_name").agg(last)
+    counts = files.groupBy("run_id", F.col("last.status").alias("outcome"), F.col("last.reason").alias("reason")).agg(F.count("*").alias("files"))
+    started = attempts.groupBy(F.col("run_id").alias("run")).agg(F.min("processed_at").alias("started_at"))
+    return counts.join(started, F.col("run_id").eqNullSafe(F.col("run"))).select("run_id", "started_at", "outcome", "reason", "files")

@@ -140,14 +140,18 @@ def distinct_ids(gated: DataFrame, clean: DataFrame, bounds=DISTINCT_ID_BOUNDS)
     return out.select("file_name", "distinct_ids", ok.alias("success"))
 
 
+def _header_differences() -> tuple[Column, Column]:
+    """The sales columns that ``header`` lacks, and the names it has beside them."""
+    expected = F.array(*[F.lit(c) for c in SALES_COLUMNS])
+    names = F.array_distinct(normalized_header(F.col("header")))
+    return F.array_except(expected, names), F.array_except(names, expected)
+
+
 def column_set(inbox_files: DataFrame) -> DataFrame:
     """Compare each readable sales file's normalised header with the twelve sales columns."""
     from ledgerloom.sources.inbox import is_sales_file
 
-    expected = F.array(*[F.lit(c) for c in SALES_COLUMNS])
-    names = F.array_distinct(normalized_header(F.col("header")))
-    missing = F.array_join(F.array_sort(F.array_except(expected, names)), ",")
-    extra = F.array_join(F.array_sort(F.array_except(names, expected)), ",")
+    missing, extra = (F.array_join(F.array_sort(names), ",") for names in _header_differences())
     return (
         inbox_files.where(is_sales_file(F.col("file_name")) & F.col("header").isNotNull())
         .select("file_name", missing.alias("missing_columns"), extra.alias("extra_columns"))
@@ -196,3 +200,54 @@ def approx_distinct_ids(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.lit("day").alias("scope"), F.date_format("transaction_date", "yyyy-MM-dd").alias("value"), "approx_distinct"
     )
     return by_file.unionByName(by_day)
+
+
+@dataclass(frozen=True)
+class Matches:
+    column: str
+    pattern: str
+
+    def outside(self) -> Column:
+        text = F.col(self.column).cast("string")
+        return text.isNotNull() & ~text.rlike(self.pattern)
+
+
+# Suites by name.  Beside the rules on values, "column_set", "distinct_count" and "not_null" stand as text.
+SUITES = {
+    "stg_sales_suite": [
+        ("column_set", "*"),
+        ("match_regex", Matches("email", EMAIL_PATTERN)),
+        ("match_regex", Matches("transaction_date", DATE_PATTERN)),
+        ("not_null", "transaction_id"),
+        ("distinct_count", "transaction_id"),
+        ("between", PRICE_RANGE),
+        ("between", QUANTITY_RANGE),
+    ],
+    "feed_range_suite": [("between", Between("price", 10, 500)), ("between", Between("quantity", 1, 20))],
+}
+
+
+def validate(suite_name: str, gated: DataFrame, clean: DataFrame, inbox_files: DataFrame) -> DataFrame:
+    """Every rule of the named suite on every gated file, with the rows that break it.
+
+    One aggregate per file serves all rules.  The column set counts missing and
+    extra header names; the distinct count has no bounds, so nothing breaks it.
+    """
+    if suite_name not in SUITES:
+        raise ValueError(f"unknown quality suite {suite_name!r}; known are {', '.join(SUITES)}")
+    counts, results = [], []
+    for n, (rule, subject) in enumerate(SUITES[suite_name]):
+        column = subject if isinstance(subject, str) else subject.column
+        if rule == "column_set":
+            unexpected = F.col("header_differences")
+        elif rule == "distinct_count":
+            unexpected = F.lit(0)
+        else:
+            broken = F.col(column).isNull() if rule == "not_null" else subject.outside()
+            counts.append(F.count_if(broken).alias(f"broken_{n}"))
+            unexpected = F.coalesce(f"broken_{n}", F.lit(0))
+        results.append(F.struct(F.lit(rule).alias("rule"), F.lit(column).alias("column"), unexpected.cast("bigint").alias("unexpected")))
+    missing, extra = _header_differences()
+    headers = inbox_files.select("file_name", (F.size(missing) + F.size(extra)).alias("header_differences"))
+    files = gated.join(headers, "file_name").join(clean.groupBy("file_name").agg(*counts), "file_name", "left")
+    return files.select(F.lit(suite_name).alias("suite_name"), "file_name", F.inline(F.array(*results))).withColumn("success", F.col("unexpected") == 0)

@@ -9,7 +9,9 @@ from ledgerloom.operators import cleanse as cl
 from ledgerloom.operators import dims
 from ledgerloom.plans.common import cleansed, tables
 from ledgerloom.schemas import SALES_COLUMNS
+from ledgerloom.session import new_work_dir
 from ledgerloom.sources import inbox
+from ledgerloom.sources.csv_content import read_csv_content
 
 
 def inbox_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +101,11 @@ def backdated_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "DataFrame", "SparkSession", "SALES_COLUMNS")]
+
+
+def csv_inbox_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the sales files held in ``inbox_csv``; both inbox tables are written and the lines returned."""
+    out = new_work_dir(spark, "csv-inbox")
+    for name, df in zip(("inbox_files", "raw_sales"), read_csv_content(tables(spark, folder).inbox_csv)):
+        df.write.parquet(f"{out}/{name}.parquet")
+    return tables(spark, out).raw_sales

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import cleanse as cl
 from ledgerloom.operators import quality as q
+from ledgerloom.schemas import INPUTS
 from ledgerloom.sources import inbox
 from ledgerloom.sources.tables import read_input
 
@@ -20,7 +21,7 @@ class Tables:
     folder: str
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in ("raw_sales", "inbox_files", "etl_stats", "dim_customer", "dim_product", "fact_sales"):
+        if name in INPUTS:
             return read_input(self.spark, self.folder, name)
         raise AttributeError(name)
 

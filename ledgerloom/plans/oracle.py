@@ -2,7 +2,7 @@
 
 Each statement reads the input tables as views named after them
 (``raw_sales``, ``inbox_files``, ``etl_stats``, ``dim_customer``,
-``dim_product``, ``fact_sales``).  The ``.sql`` files live beside the
+``dim_product``, ``fact_sales``, ``ingest_runs``).  The ``.sql`` files live beside the
 plans that run the jobs, one per job, named after it.
 """
 

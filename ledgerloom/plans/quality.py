@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import quality as q
@@ -54,3 +56,10 @@ def dq_distinct_count_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct transaction ids per gated file and per day."""
     _, clean = gated_clean(tables(spark, folder))
     return q.approx_distinct_ids(clean)
+
+
+def validate_suite(spark: SparkSession, folder: str, suites=("stg_sales_suite", "feed_range_suite")) -> DataFrame:
+    """Each gated file against the quality suites named, one row per rule."""
+    t = tables(spark, folder)
+    gated, clean = gated_clean(t)
+    return reduce(DataFrame.unionByName, [q.validate(name, gated, clean, t.inbox_files) for name in suites])

@@ -34,6 +34,12 @@ def file_status(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.file_status(tables(spark, folder).etl_stats)
 
 
+def ingest_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of each ingest run by outcome and failure reason."""
+    t = tables(spark, folder)
+    return ledger.ingest_outcome_summary(t.etl_stats, t.ingest_runs)
+
+
 def pending_files(spark: SparkSession, folder: str) -> DataFrame:
     """Inbox sales files never attempted, numbered in name order."""
     t = tables(spark, folder)

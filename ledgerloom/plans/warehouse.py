@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.ranking import global_row_number
@@ -194,6 +194,40 @@ def load_batch(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def version_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """All versions of each customer and product after the inbox batch, with the facts bound to them.
+
+    Shows why a load fails on an inverted interval: the version closed before
+    it began, and the sales that hang on it.
+    """
+    t = tables(spark, folder)
+    added = materialize(fact_load(spark, folder).select("customer_sk", "product_sk"))
+    parts = []
+    for spec, dim in ((CUSTOMER, t.dim_customer), (PRODUCT, t.dim_product)):
+        old = t.fact_sales.groupBy(spec.sk).agg(F.count("*").alias("facts"), F.min("sale_date").alias("first_sale"), F.max("sale_date").alias("last_sale"))
+        new = added.groupBy(spec.sk).agg(F.count("*").alias("new_facts"))
+        given = dim.select(spec.sk, F.col("is_current").alias("was_current"))
+        rows = _dimension_after(t, spec).join(given, spec.sk, "left").join(old, spec.sk, "left").join(new, spec.sk, "left")
+        order = Window.partitionBy(spec.key).orderBy("start_date", F.col("end_date").asc_nulls_last(), spec.sk)
+        parts.append(
+            rows.select(
+                F.lit(spec.kind).alias("dimension"),
+                F.col(spec.key).alias("natural_key"),
+                F.row_number().over(order).alias("version_no"),
+                F.col(spec.sk).cast("bigint").alias("version_sk"),
+                "start_date",
+                "end_date",
+                F.when(F.col("end_date") < F.col("start_date"), "inverted").when(F.col("end_date") == F.col("start_date"), "empty").otherwise("valid").alias("interval"),
+                F.when(F.col("was_current").isNull(), "opened").when(F.col("was_current") & ~F.col("is_current"), "closed").otherwise("kept").alias("change"),
+                F.coalesce("facts", F.lit(0)).alias("facts"),
+                "first_sale",
+                "last_sale",
+                F.coalesce("new_facts", F.lit(0)).alias("new_facts"),
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
 def stage_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Staging rows of the first loadable file: its clean rows numbered by line."""
     t = tables(spark, folder)

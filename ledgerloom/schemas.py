@@ -51,6 +51,10 @@ INBOX_FILES = _schema(
     ("first_bytes", T.BinaryType()),
 )
 
+INGEST_RUNS = _schema(("ledger_id", L), ("run_id", L))
+
+INBOX_CSV = _schema(("file_name", S), ("modified_at", TS), ("content", T.BinaryType()))
+
 ETL_STATS = _schema(
     ("id", L),
     ("file_name", S),
@@ -183,6 +187,8 @@ INPUTS = {
     "raw_sales": RAW_SALES,
     "inbox_files": INBOX_FILES,
     "etl_stats": ETL_STATS,
+    "ingest_runs": INGEST_RUNS,
+    "inbox_csv": INBOX_CSV,
     "dim_customer": DIM_CUSTOMER,
     "dim_product": DIM_PRODUCT,
     "fact_sales": FACT_SALES,

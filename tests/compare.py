@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-INPUT_TABLES = ("raw_sales", "inbox_files", "etl_stats", "dim_customer", "dim_product", "fact_sales")
+INPUT_TABLES = ("raw_sales", "inbox_files", "etl_stats", "dim_customer", "dim_product", "fact_sales", "ingest_runs")
 
 
 def _norm(v):
