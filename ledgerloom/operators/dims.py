@@ -195,8 +195,8 @@ def duplicate_transactions(clean: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def customer_count_approx(fact: DataFrame, dim_customer: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct buying customers per month (HyperLogLog++, about 1 % error)."""
+def customer_count_approx(fact: DataFrame, dim_customer: DataFrame, rsd: float = 0.004) -> DataFrame:
+    """Estimated distinct buying customers per month (HyperLogLog++, a standard error of about 0.4 %)."""
     per_sk = fact.select(F.trunc("sale_date", "month").alias("month"), "customer_sk").distinct()
     return (
         per_sk.join(dim_customer.select("customer_sk", "customer_id"), "customer_sk")

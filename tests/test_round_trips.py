@@ -53,7 +53,7 @@ def test_customer_count_approx_close_to_exact(spark, medium):
     rows = j.collect()
     assert rows and all(r["exact"] is not None and r["approx_customers"] is not None for r in rows)
     for r in rows:
-        assert abs(r["approx_customers"] - r["exact"]) <= max(2.0, 0.05 * r["exact"]), r
+        assert abs(r["approx_customers"] - r["exact"]) <= 0.02 * r["exact"], r
 
 
 def test_distinct_ids_approx_close_to_exact(spark, medium):
