@@ -1,15 +1,15 @@
 """Repeated lines of a corpus, also where they differ in a few words.
 
-Every line gets a SimHash of its words: 64 bits that differ in few places
-between similar lines.  Lines that agree in two of four blocks of bits are
-candidates (with two differing bits or fewer they always do), the edit
-similarity of their texts decides, and one occurrence is kept of each
-connected group.  All steps are DataFrame operations.
+Every line gets a MinHash of its words: the least word in each of 30 orders,
+which similar lines mostly share.  Lines that agree in one of ten groups of
+three least words are candidates, the edit similarity of their texts decides,
+and one occurrence is kept of each connected group.  All steps are DataFrame
+operations.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
+from random import Random
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,16 @@ from ledgerloom.llm.components import components, pairs_apart
 # Shorter lines are headings, list items and the like: they repeat by nature and stay.
 LEAST_WORDS = 5
 SIMILARITY = 0.8
-BLOCKS, BLOCK_BITS = 4, 16
-# Pairs that differ in more bits than this are too far apart for the edit similarity above.
-MOST_BITS = 16
+# A run holds the lines that agree in one group of least words.
+RUNS, WORDS_PER_RUN = 10, 3
+ORDERS = RUNS * WORDS_PER_RUN
+# Words of fewer letters come last in every order: many unlike lines share them.
+LONG_WORD = 5
+HASH_BITS = 30
+# Two bits are kept of each least word.  Lines with a fifth of their words changed differ in 7 or 8 of
+# the 30 places on average, unlike lines of one run in 20; only pairs up to this number are compared.
+MOST_APART = 16
+NEAR = f"bit_count(((sketch_a ^ sketch_b) | shiftrightunsigned(sketch_a ^ sketch_b, 1)) & {0x5555555555555555}L) <= {MOST_APART}"
 # Lines are compared in stretches of so many characters: the time then grows with their length,
 # not its square, and the edits counted are never fewer than the least possible.
 STRETCH = 256
@@ -37,20 +44,20 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(F.col("line").rlike(r"^\S+(\s+\S+){%d}" % (LEAST_WORDS - 1))).withColumn("key", F.xxhash64("line"))
 
 
-def _simhashes(lines: DataFrame) -> DataFrame:
-    """(doc, place, key, hash) with the majority of each bit over the line's different words."""
-    words = lines.select("doc", "place", "key", F.explode(F.array_distinct(F.split("line", " "))).alias("word")).select("doc", "place", "key", F.xxhash64("word").alias("h"))
-    # Each sum counts two bits, 32 places apart.
-    sums = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit((1 << 32) + 1))).alias(f"s{k}") for k in range(32)]
-    counted = words.groupBy("doc", "place", "key").agg(F.count("*").alias("n"), *sums)
-
-    def bit(count: Column, k: int) -> Column:
-        return F.when(2 * count > F.col("n"), F.lit(1 << k if k < 63 else -(1 << 63))).otherwise(F.lit(0))
-
-    made = F.lit(0).cast("long")
-    for k in range(32):
-        made = made.bitwiseOR(bit(F.col(f"s{k}").bitwiseAND(F.lit((1 << 32) - 1)), k)).bitwiseOR(bit(F.shiftright(f"s{k}", 32), k + 32))
-    return counted.select("doc", "place", "key", made.alias("hash"))
+def _sketches(lines: DataFrame) -> DataFrame:
+    """(key, runs, sketch) of each different line."""
+    last = F.when(F.length("word") < LONG_WORD, F.lit(1 << HASH_BITS)).otherwise(F.lit(0)).cast("long")
+    low = F.lit((1 << HASH_BITS) - 1).cast("long")
+    words = lines.select("key", F.explode(F.split("line", " ")).alias("word")).select("key", F.xxhash64("word").bitwiseAND(low).alias("h"), last.alias("last"))
+    # Each odd factor puts the hashes in another order.
+    random = Random(5)
+    factors = [F.lit(random.getrandbits(HASH_BITS) | 1).cast("long") for _ in range(ORDERS)]
+    least = words.groupBy("key").agg(*(F.min((F.col("h") * x).bitwiseAND(low).bitwiseOR(F.col("last"))).alias(f"m{k}") for k, x in enumerate(factors)))
+    runs = [F.xxhash64(F.lit(n), *(f"m{k}" for k in range(n, ORDERS, RUNS))) for n in range(RUNS)]
+    sketch = F.lit(0).cast("long")
+    for k in range(ORDERS):
+        sketch = sketch.bitwiseOR(F.shiftleft(F.col(f"m{k}").bitwiseAND(F.lit(3).cast("long")), 2 * k))
+    return least.select("key", F.array(*runs).alias("runs"), sketch.alias("sketch"))
 
 
 def _slots(values: DataFrame) -> Column:
@@ -70,37 +77,39 @@ def _in_slots(name: str, slots: Column) -> Column:
 
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs (a, b) of keys whose lines have the edit similarity asked for."""
+    pairs = cut(pairs)
+    named = pairs.selectExpr("a as key").union(pairs.selectExpr("b as key")).distinct()
+    wanted = lines.where(_in_slots("key", _slots(named))).select("key", "line").join(named, "key", "left_semi")
+    texts = stored(wanted.dropDuplicates(["key"]), "similar-lines")
     for side in "ab":
-        pairs = pairs.join(lines.selectExpr(f"key as {side}", f"line as line_{side}", f"hash as hash_{side}"), side)
+        pairs = pairs.join(texts.selectExpr(f"key as {side}", f"line as line_{side}"), side)
     longer, shorter = "greatest(length(line_a), length(line_b))", "least(length(line_a), length(line_b))"
     edits = f"""aggregate(sequence(0, {longer} div {STRETCH}), 0, (sum, k) ->
         sum + levenshtein(substr(line_a, {STRETCH} * k + 1, {STRETCH}), substr(line_b, {STRETCH} * k + 1, {STRETCH})))"""
-    near = f"bit_count(hash_a ^ hash_b) <= {MOST_BITS} and {shorter} >= {SIMILARITY} * {longer}"
-    return pairs.where(f"case when {near} then {edits} <= {1 - SIMILARITY:.4f} * {longer} else false end").select("a", "b")
+    near = f"{shorter} >= {SIMILARITY} * {longer}"
+    return cut(pairs.where(f"case when {near} then {edits} <= {1 - SIMILARITY:.4f} * {longer} else false end").select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """(doc, place) of every line to drop, for ``docs`` with a distinct long ``doc`` and ``text``."""
     lines = _lines(docs)
-    found = stored(_simhashes(lines), "line-hashes")
-    distinct = stored(found.groupBy("key").agg(F.first("hash").alias("hash"), F.count("*").alias("n")), "distinct-lines")
-    blocks = [F.shiftrightunsigned("hash", BLOCK_BITS * k).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)) for k in range(BLOCKS)]
-    runs = [F.shiftleft(F.lit(n).cast("long"), 2 * BLOCK_BITS).bitwiseOR(F.shiftleft(blocks[i], BLOCK_BITS)).bitwiseOR(blocks[j]) for n, (i, j) in enumerate(combinations(range(BLOCKS), 2))]
-    runs = distinct.select(F.explode(F.array(*runs)).alias("run"), F.col("key").alias("id")).repartition("run")
+    found = stored(lines.select("doc", "place", "key"), "line-places")
+    distinct = stored(_sketches(lines), "line-sketches")
+    runs = distinct.select(F.explode("runs").alias("run"), F.col("key").alias("id")).repartition("run")
     hubs = runs.groupBy("run").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last").select("run", "hub")
     runs = stored(runs.join(hubs, "run"), "similar-runs")
 
     pairs = runs.where("id <> hub").selectExpr("hub as a", "id as b").distinct()
-    needed = _slots(runs.select("id").distinct())
-    wanted = lines.where(_in_slots("key", needed)).select("key", "line").dropDuplicates(["key"])
-    texts = stored(wanted.join(distinct.select("key", "hash"), "key").join(runs.selectExpr("id as key").distinct(), "key", "left_semi"), "similar-lines")
-    links = cut(_similar(pairs, texts))
-    hashed = runs.select("run", "id").join(distinct.selectExpr("key as id", "hash"), "id")
-    links = links.union(_similar(pairs_apart(hashed, links, f"bit_count(hash_a ^ hash_b) <= {MOST_BITS}"), texts))
+    for side in "ab":
+        pairs = pairs.join(distinct.selectExpr(f"key as {side}", f"sketch as sketch_{side}"), side)
+    links = _similar(pairs.where(NEAR).select("a", "b"), lines)
+    sketched = runs.select("run", "id").join(distinct.selectExpr("key as id", "sketch"), "id")
+    links = links.union(_similar(pairs_apart(sketched, links, NEAR), lines))
 
     groups = components(links).selectExpr("node as key", "component as part")
-    again = cut(distinct.where("n > 1").select("key").join(groups, "key", "full").select("key", F.coalesce("part", "key").alias("part")))
-    places = found.select("doc", "place", "key").join(again, "key")
+    again = found.groupBy("key").count().where("count > 1").select("key")
+    again = cut(again.join(groups, "key", "full").select("key", F.coalesce("part", "key").alias("part")))
+    places = found.join(again, "key")
     first = cut(places.groupBy("part").agg(F.min(F.struct("doc", "place")).alias("first")))
     return places.join(first, "part").where(F.struct("doc", "place") != F.col("first")).select("doc", "place")
 

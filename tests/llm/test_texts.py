@@ -98,6 +98,16 @@ def test_repeated_lines_keep_one_occurrence(spark):
     assert line_dedup.without_repeated_lines(docs.where("false")).count() == 0
 
 
+def test_lines_with_one_changed_word_are_found_at_any_length(spark):
+    lengths = (10, 15, 20, 27, 40)
+    lines = {(n, i): words(1000 * n + i, n) for n in lengths for i in range(40)}
+    rows = [(2 * k, " ".join(line)) for k, line in enumerate(lines.values())]
+    rows += [(2 * k + 1, " ".join([*line[: n // 2], "other", *line[n // 2 + 1 :]])) for k, ((n, _), line) in enumerate(lines.items())]
+    out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = Counter(lengths[r["doc_id"] // 80] for r in out.where("text <> ''").collect())
+    assert all(40 <= left[n] <= 42 for n in lengths), left
+
+
 def test_mix_meets_the_targets(spark, docs):
     out = mixing.mixed(docs.withColumn("rate", F.lit("clash")))
     assert out.count() == docs.count()
