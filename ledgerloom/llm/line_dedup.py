@@ -30,9 +30,6 @@ HASH_BITS = 30
 # the 30 places on average, unlike lines of one run in 20; only pairs up to this number are compared.
 MOST_APART = 16
 NEAR = f"bit_count(((sketch_a ^ sketch_b) | shiftrightunsigned(sketch_a ^ sketch_b, 1)) & {0x5555555555555555}L) <= {MOST_APART}"
-# Lines are compared in stretches of so many characters: the time then grows with their length,
-# not its square, and the edits counted are never fewer than the least possible.
-STRETCH = 256
 # Slots of the fixed-size table that names the lines or documents a step needs.
 SLOTS = 1 << 22
 
@@ -84,10 +81,10 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(texts.selectExpr(f"key as {side}", f"line as line_{side}"), side)
     longer, shorter = "greatest(length(line_a), length(line_b))", "least(length(line_a), length(line_b))"
-    edits = f"""aggregate(sequence(0, {longer} div {STRETCH}), 0, (sum, k) ->
-        sum + levenshtein(substr(line_a, {STRETCH} * k + 1, {STRETCH}), substr(line_b, {STRETCH} * k + 1, {STRETCH})))"""
-    near = f"{shorter} >= {SIMILARITY} * {longer}"
-    return cut(pairs.where(f"case when {near} then {edits} <= {1 - SIMILARITY:.4f} * {longer} else false end").select("a", "b"))
+    most = f"cast({1 - SIMILARITY:.4f} * {longer} as int)"
+    # The time grows with the number of edits allowed, and most copies need few.
+    edited = " or ".join(f"levenshtein(line_a, line_b, {edits}) >= 0" for edits in (f"{most} div 8", most))
+    return cut(pairs.where(f"case when {shorter} >= {SIMILARITY} * {longer} then {edited} else false end").select("a", "b"))
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -108,6 +108,13 @@ def test_lines_with_one_changed_word_are_found_at_any_length(spark):
     assert all(40 <= left[n] <= 42 for n in lengths), left
 
 
+def test_long_lines_with_an_inserted_sentence_are_repeats(spark):
+    line = words(60, 170)
+    rows = [(1, " ".join(line)), (2, " ".join(words(61, 7) + line)), (3, " ".join(words(62, 170)))]
+    out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert out.where("text <> ''").count() == 2
+
+
 def test_mix_meets_the_targets(spark, docs):
     out = mixing.mixed(docs.withColumn("rate", F.lit("clash")))
     assert out.count() == docs.count()
