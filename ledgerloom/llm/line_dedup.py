@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.common import cut, stored, table
 from ledgerloom.llm.components import components, pairs_apart
 
-# Shorter lines are headings, list items and the like: they repeat by nature and stay.
+# Shorter lines are compared as a whole only: one changed word makes them another line.
 LEAST_WORDS = 5
 SIMILARITY = 0.8
 # A run holds the lines that agree in one group of least words.
@@ -35,14 +35,15 @@ SLOTS = 1 << 22
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc, place, line, key): the lines of each document that have enough words, normalised."""
+    """(doc, place, line, key): the lines of each document that are not blank, normalised."""
     lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("place", "line"))
     lines = lines.select("doc", "place", F.trim(F.lower("line"), F.lit(" \t\r")).alias("line"))
-    return lines.where(F.col("line").rlike(r"^\S+(\s+\S+){%d}" % (LEAST_WORDS - 1))).withColumn("key", F.xxhash64("line"))
+    return lines.where("line <> ''").withColumn("key", F.xxhash64("line"))
 
 
 def _sketches(lines: DataFrame) -> DataFrame:
-    """(key, runs, sketch) of each different line."""
+    """(key, runs, sketch) of each different line that has enough words."""
+    lines = lines.where(F.col("line").rlike(r"^\S+(\s+\S+){%d}" % (LEAST_WORDS - 1)))
     last = F.when(F.length("word") < LONG_WORD, F.lit(1 << HASH_BITS)).otherwise(F.lit(0)).cast("long")
     low = F.lit((1 << HASH_BITS) - 1).cast("long")
     words = lines.select("key", F.explode(F.split("line", " ")).alias("word")).select("key", F.xxhash64("word").bitwiseAND(low).alias("h"), last.alias("last"))
@@ -115,8 +116,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Drop all but one occurrence of each line that returns, exactly or nearly, anywhere in ``docs``.
 
     Returns all rows and columns of ``docs`` with the shortened ``text``.
-    Letter case and outer spaces do not count; lines of fewer than five words
-    always stay.  The occurrence kept is the one in the smallest document by
+    Letter case and outer spaces do not count.  Blank lines stay, and lines of
+    fewer than five words go only where they return exactly.  The occurrence kept is the one in the smallest document by
     the hash of its id and text, so copies of a row are shortened alike, and
     the same lines stay in each of them.  Null and empty texts stay as they are.
     """

@@ -92,7 +92,8 @@ def test_repeated_lines_keep_one_occurrence(spark):
     out = line_dedup.without_repeated_lines(docs)
     assert out.columns == docs.columns
     got = {r["doc_id"]: r["text"] for r in out.collect()}
-    assert out.count() == len(rows) and got[4] is None and got[5] == "" and got[7] == "first" and got[8] == LONG
+    assert out.count() == len(rows) and got[4] is None and got[5] == "" and got[8] == LONG
+    assert sum("first" in (t or "").split("\n") for t in got.values()) == 1
     left = [x for t in got.values() if t for x in t.lower().split("\n") if len(x.split()) == 150]
     assert len(left) == 1
     assert line_dedup.without_repeated_lines(docs.where("false")).count() == 0
@@ -115,6 +116,13 @@ def test_long_lines_with_an_inserted_sentence_are_repeats(spark):
     assert out.where("text <> ''").count() == 2
 
 
+def test_exact_repeats_go_at_any_length(spark):
+    rows = [(1, "Read more\n\nalpha"), (2, "read more\n\nbeta"), (3, "这是一个没有空格的很长的句子\ngamma"), (4, "delta\n这是一个没有空格的很长的句子")]
+    out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = Counter(x for r in out.collect() for x in r["text"].lower().split("\n"))
+    assert left == {x: 1 for x in ("read more", "这是一个没有空格的很长的句子", "alpha", "beta", "gamma", "delta")} | {"": 2}
+
+
 def test_mix_meets_the_targets(spark, docs):
     out = mixing.mixed(docs.withColumn("rate", F.lit("clash")))
     assert out.count() == docs.count()
