@@ -49,22 +49,31 @@ def _matrix(batch: pa.Array, size: int) -> np.ndarray:
     return np.frombuffer(b"".join(batch.to_pylist()), np.float64).reshape(-1, size)
 
 
-def _unit(size: int):
+def _unit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keeps the usable vectors, as unit vectors in double precision."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, out = [], []
-            for i, v in zip(batch.column("vec_id").to_pylist(), batch.column("embedding").to_pylist()):
-                x = np.array(v, np.float64)
-                top = np.abs(x).max() if np.isfinite(x).all() else 0
-                if top > 0:
-                    ids.append(i)
-                    x = x / top
-                    out.append((x / np.linalg.norm(x)).tobytes())
-            yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(out, pa.binary())], names=["vec_id", "unit"])
-
-    return run
+    for batch in batches:
+        ids, sizes, out = [], [], []
+        for i, v in zip(batch.column("vec_id").to_pylist(), batch.column("embedding").to_pylist()):
+            x = np.array(v, np.float64)
+            top = np.abs(x).max() if np.isfinite(x).all() else 0
+            if top > 0:
+                ids.append(i)
+                sizes.append(len(x))
+                x = x / top
+                out.append((x / np.linalg.norm(x)).tobytes())
+        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(sizes, pa.int32()), pa.array(out, pa.binary())], names=["vec_id", "size", "unit"])
+
+
+def _tables(units: DataFrame, size: int, count: int) -> tuple[int, int, int, np.ndarray | None]:
+    """(bits of a code, tables, tables per rotation, rotations) for the ``count`` vectors of one length."""
+    if count <= 2 * PER_BUCKET:
+        # So few are all compared: one table with one bucket.
+        return 0, 1, 1, None
+    bits = min(size, 30, ceil(log2(count / PER_BUCKET)))
+    tables = ceil(log(1 - RECALL) / log(1 - (1 - acos(COSINE) / pi) ** bits))
+    per_rotation = size // bits
+    sample = units.where(F.col("size") == size).orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow()
+    return bits, tables, per_rotation, rotations(_matrix(sample["unit"], size), ceil(tables / per_rotation))
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
@@ -102,37 +111,37 @@ def near_vectors(vectors: DataFrame) -> DataFrame:
     Takes ``vec_id`` and ``embedding`` and returns, for each row, vec_id,
     n_links (other vectors linked directly), component_id (smallest vec_id
     reachable by links) and kept (whether that is its own).  Vectors that are
-    null, zero, of another length than the longest, or hold null or infinite
-    components are linked with nothing.  ``vec_id`` names one vector; repeated
+    null, zero, or hold null or infinite components are linked with nothing, and
+    vectors of different lengths not with each other.  ``vec_id`` names one vector; repeated
     rows count once, and rows without id stay alone.
     """
     spark = vectors.sparkSession
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
-    size = rows.agg(F.max(F.size("embedding"))).first()[0] or 0
-    usable = rows.where((F.size("embedding") == max(size, 1)) & F.col("vec_id").isNotNull() & ~F.exists("embedding", lambda x: x.isNull())).dropDuplicates(["vec_id"])
-    units = stored(usable.mapInArrow(_unit(size), "vec_id long, unit binary"), "unit-vectors")
-
-    bits = max(1, min(size, 30, ceil(log2(max(units.count(), 2) / PER_BUCKET))))
-    tables = ceil(log(1 - RECALL) / log(1 - (1 - acos(COSINE) / pi) ** bits))
-    per_rotation = max(1, size // bits)
-    sample = units.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow()
-    turn = spark.sparkContext.broadcast(rotations(_matrix(sample["unit"], max(size, 1)), ceil(tables / per_rotation)))
+    usable = rows.where((F.size("embedding") > 0) & F.col("vec_id").isNotNull() & ~F.exists("embedding", lambda x: x.isNull())).dropDuplicates(["vec_id"])
+    units = stored(usable.mapInArrow(_unit, "vec_id long, size int, unit binary"), "unit-vectors")
+    by_size = spark.sparkContext.broadcast({r["size"]: _tables(units, r["size"], r["n"]) for r in units.groupBy("size").agg(F.count("*").alias("n")).collect()})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = 1 << np.arange(bits)
         for batch in batches:
-            signs = _matrix(batch.column("unit"), size) @ turn.value >= 0
-            places = [(t // per_rotation) * size + (t % per_rotation) * bits for t in range(tables)]
-            codes = np.stack([signs[:, p : p + bits] @ powers + (t << 40) for t, p in enumerate(places)], 1)
-            cuts = pa.array(np.arange(len(codes) + 1, dtype=np.int32) * tables)
-            yield pa.record_batch([*batch.columns, pa.ListArray.from_arrays(cuts, pa.array(codes.ravel()))], names=["vec_id", "unit", "buckets"])
-
-    coded = stored(units.mapInArrow(encode, "vec_id long, unit binary, buckets array<long>"), "hamming-tables")
-    full = coded.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().where("count > 1")
-    members = coded.select("*", F.explode("buckets").alias("bucket")).join(full.selectExpr("bucket", f"cast(ceil(count / {PART}) as int) as parts"), "bucket")
+            sizes = batch.column("size").to_numpy()
+            for size in np.unique(sizes).tolist():
+                same = batch.filter(pa.array(sizes == size))
+                bits, tables, per_rotation, turn = by_size.value[size]
+                codes = np.zeros((len(same), 1), np.int64)
+                if turn is not None:
+                    powers = 1 << np.arange(bits)
+                    signs = _matrix(same.column("unit"), size) @ turn >= 0
+                    places = [(t // per_rotation) * size + (t % per_rotation) * bits for t in range(tables)]
+                    codes = np.stack([signs[:, p : p + bits] @ powers + (t << 40) for t, p in enumerate(places)], 1)
+                cuts = pa.array(np.arange(len(codes) + 1, dtype=np.int32) * tables)
+                yield pa.record_batch([*same.columns, pa.ListArray.from_arrays(cuts, pa.array(codes.ravel()))], names=["vec_id", "size", "unit", "buckets"])
+
+    coded = stored(units.mapInArrow(encode, "vec_id long, size int, unit binary, buckets array<long>"), "hamming-tables")
+    full = coded.select("size", F.explode("buckets").alias("bucket")).groupBy("size", "bucket").count().where("count > 1")
+    members = coded.select("*", F.explode("buckets").alias("bucket")).join(full.selectExpr("size", "bucket", f"cast(ceil(count / {PART}) as int) as parts"), ["size", "bucket"])
     members = members.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    members = members.select("bucket", F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi"), "part", "vec_id", "unit", "buckets")
-    links = stored(members.groupBy("bucket", "lo", "hi").applyInPandas(_compare, "vec_id long, n long, near long"), "vector-links")
+    members = members.select("size", "bucket", F.least("part", "other").alias("lo"), F.greatest("part", "other").alias("hi"), "part", "vec_id", "unit", "buckets")
+    links = stored(members.groupBy("size", "bucket", "lo", "hi").applyInPandas(_compare, "vec_id long, n long, near long"), "vector-links")
 
     counts = links.groupBy("vec_id").agg(F.sum("n").alias("n_links"))
     groups = components(links.where("near < vec_id"), "vec_id", "near").selectExpr("node as vec_id", "component as component_id")

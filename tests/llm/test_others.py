@@ -33,6 +33,13 @@ def test_near_vectors_match_brute_force(spark):
     assert near_vectors(table.where("false")).count() == 0
 
 
+def test_vectors_are_compared_with_those_of_their_length(spark):
+    x = np.random.default_rng(4).normal(size=(40, 16))
+    rows = [(i, v.tolist()) for i, v in enumerate(np.concatenate([x, x]))] + [(100, [1.0] * 17), (101, [1.0, 2.0]), (102, [2.0, 4.0])]
+    found = {r["vec_id"]: r["component_id"] for r in near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert found == {i: i % 40 for i in range(80)} | {100: 100, 101: 101, 102: 101}
+
+
 PAGE = """<html><head><title>T</title><script>var x = "</p>";</script></head><body><header>Site</header>
 <nav><ul><li><a href="/">Home</a></li></ul></nav>{body}<aside>More</aside><footer>&copy; us</footer>"""
 
