@@ -83,3 +83,17 @@ def test_replies_are_ordered_by_what_they_quote(spark):
         (None, 1): (1, 0, "alone"),
     }
     assert quotation.conversations(messages.where("false")).count() == 0
+
+
+# The messages below are made up for the test.
+def test_replies_are_found_among_all_messages_past_missing_ones(spark):
+    rows = [
+        (1, "ann", "Hello"),
+        (2, "bob", "Is the shop open?"),
+        (4, "ann", "Thanks.\n> Since nine.\n>> Is the shop open?"),
+        (5, "bob", "> Hello\nHi"),
+        (6, "cat", "See you.\n> \n>> Thanks.\n>>> Since nine.\n>>>> Is the shop open?"),
+    ]
+    messages = spark.createDataFrame(rows, "message_id long, role string, text string")
+    got = {r["message_id"]: (r["conversation_id"], r["position"], r["parent_id"]) for r in quotation.conversations(messages).collect()}
+    assert got == {1: (1, 0, None), 2: (2, 0, None), 4: (2, 1, 2), 5: (1, 1, 1), 6: (2, 2, 4)}
