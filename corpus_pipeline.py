@@ -29,10 +29,23 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
-    groups = jaccard_join.jaccard_components(docs)
-    extra = stored(groups.where("doc_id <> component_id").select("doc_id").distinct(), "similar-documents")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row, that with the smallest id, of each group of near duplicates.
+
+    Rows are told apart by the hash of id and text, as ids may be missing or
+    repeated; of rows equal in both one stays.  Texts without words are in no group.
+    """
+    named = docs.withColumn("row_key", F.xxhash64(F.col("doc_id").cast("string"), F.col("text").cast("string")))
+    groups = jaccard_join.jaccard_components(named.select(F.col("row_key").alias("doc_id"), "text")).where("n_shingles > 0")
+    groups = stored(groups.groupBy(F.col("doc_id").alias("row_key"), F.col("component_id").alias("part")).agg(F.count("*").alias("n")), "similar-documents")
+    crowded = groups.join(groups.groupBy("part").agg(F.sum("n").alias("rows")).where("rows > 1").select("part"), "part")
+    members = stored(crowded.join(named.select("row_key", "doc_id").distinct(), "row_key"), "similar-rows")
+    first = members.groupBy("part").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"].alias("first"))
+    members = stored(members.join(first, "part").select("row_key", "n", (F.col("row_key") == F.col("first")).alias("stays")), "similar-choice")
+    kept = named.join(members.where("not stays or n > 1").select("row_key"), "row_key", "left_anti")
+    repeated = members.where("stays and n > 1").select("row_key")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(named.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"]))
+    return kept.select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerloom.llm import jaccard_join, kneser_ney, line_dedup, mixing, quality_cnn, tiling, toxicity
 
 LONG = " ".join(f"w{i * i % 9973}" for i in range(30_000))
@@ -66,6 +67,13 @@ def test_similar_documents_match_brute_force(spark, docs):
     assert jaccard_join.jaccard_components(docs.where("false")).count() == 0
 
 
+def test_one_row_stays_of_each_group_of_similar_documents(spark, docs):
+    extra = [(None, " ".join(words(3, 40)), "en", "c"), (None, " ".join(words(70, 40)), "en", "c"), (12, " ".join(words(70, 40)), "en", "c")]
+    kept = corpus_pipeline.one_of_similar(spark, docs.unionByName(spark.createDataFrame(extra, SCHEMA)), "")
+    assert kept.columns == docs.columns
+    assert Counter(r["doc_id"] for r in kept.collect()) == Counter([1, 4, 5, 6, 7, 8, 10, 12, None])
+
+
 def test_tiles_find_reordered_parts():
     text = np.arange(100, dtype=np.uint64) ** 3
     passage = np.concatenate([text[60:75], text[10:30]])
