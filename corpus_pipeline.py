@@ -54,8 +54,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Draw documents so that sources, languages and topics meet their target shares; ``copies`` says how often."""
-    return mixing.mixed(docs).where("copies > 0")
+    """Draw documents so that sources, languages and topics meet their target shares: one row per draw, numbered by ``draw``."""
+    return mixing.mixed(docs).where("copies > 0").withColumn("draw", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies")
 
 
 STAGES = [

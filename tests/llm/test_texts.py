@@ -147,6 +147,13 @@ def test_mix_meets_the_targets(spark, docs):
     assert mixing.mixed(docs.where("false")).count() == 0
 
 
+def test_the_corpus_has_one_row_per_draw(spark):
+    rows = [(i, " ".join(words(i, 20)), "en", "large" if i else "small") for i in range(30)]
+    out = corpus_pipeline.mixed_sources(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    small = sorted(r["draw"] for r in out if r["source"] == "small")
+    assert len(small) > 1 and small == list(range(1, len(small) + 1))
+
+
 def test_likelihood_of_texts_sums_to_one_and_beats_the_baseline(spark):
     train = spark.createDataFrame([("a b a b a c",), ("b a b a",), (None,), ("",)], "text string")
     model = kneser_ney.train(train)
