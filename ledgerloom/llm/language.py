@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -114,14 +114,16 @@ def train(docs: DataFrame, most: int = SAMPLE_DOCS) -> Model:
     """Learn the languages named by ``docs.lang`` from a bounded sample with equal shares.
 
     A language with fewer documents than its share gives all of them.  Rows
-    without doc_id or lang are left out.  The sample's ids are chosen first, so no text is shuffled.
+    without doc_id or lang are left out.
     """
     known = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")).where("doc_id is not null and lang is not null")
-    languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
+    counts = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    languages = sorted(counts)
     if not languages:
         return Model([], np.zeros((0, BUCKETS), np.float32), np.zeros(0), 1.0, 1.0)
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.select("lang", "doc_id").withColumn("place", place).where(F.col("place") <= max(1, most // len(languages))).select("doc_id").distinct()
+    # Hashed ids below a language's rate are its sample, which needs neither a sort nor a shuffle.
+    rates = docs.sparkSession.createDataFrame([(lang, most / len(counts) / n) for lang, n in counts.items()], "lang string, rate double")
+    chosen = known.join(F.broadcast(rates), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("rate") * 1_000_000).drop("rate")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +136,7 @@ def train(docs: DataFrame, most: int = SAMPLE_DOCS) -> Model:
                     shares.append((n / (n.sum() + SILENT)).astype(np.float32).tobytes())
             yield pa.record_batch([batch.column("doc_id"), batch.column("lang"), pa.array(found, pa.binary()), pa.array(shares, pa.binary())], names=["doc_id", "lang", "found", "shares"])
 
-    rows = sorted(known.join(F.broadcast(chosen), "doc_id").mapInArrow(count, "doc_id long, lang string, found binary, shares binary").collect())
+    rows = sorted(chosen.select("doc_id", "lang", "text").mapInArrow(count, "doc_id long, lang string, found binary, shares binary").collect())
     # In the order of hashed ids every stretch mixes languages, so the documents kept back do too.
     rows = [rows[i] for i in np.random.default_rng(SEED).permutation(len(rows))]
     texts = [(np.frombuffer(r["found"], np.uint16), np.frombuffer(r["shares"], np.float32)) for r in rows]
