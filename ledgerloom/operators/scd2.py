@@ -131,7 +131,7 @@ def changed_keys(judged: DataFrame, spec: DimSpec, group: list[str]) -> DataFram
     return judged.where(F.col("changed")).select(*group, spec.key).distinct()
 
 
-def apply_batch(current: DataFrame, rows: DataFrame, spec: DimSpec, min_ts: Column, batch_seq: Column | int):
+def apply_batch(current: DataFrame, rows: DataFrame, spec: DimSpec, min_ts: Column, batch_seq: int):
     """Changes one batch makes to one dimension: ``(closures, inserts)``.
 
     ``current``: current versions (key, vid, start_date and attributes) of at
@@ -139,22 +139,21 @@ def apply_batch(current: DataFrame, rows: DataFrame, spec: DimSpec, min_ts: Colu
     end_date = min_ts); inserts are new versions (key, vid, attributes,
     start_date = min_ts).
     """
-    return apply_summary(current, summarize(rows, spec, []), spec, min_ts, batch_seq)
+    return apply_summary(current, summarize(rows, spec, []), spec, min_ts, F.lit(-batch_seq))
 
 
-def apply_summary(current: DataFrame, summary: DataFrame, spec: DimSpec, min_ts: Column, batch_seq: Column | int):
-    """``apply_batch`` from a precomputed batch summary."""
+def apply_summary(current: DataFrame, summary: DataFrame, spec: DimSpec, min_ts: Column, new_vid: Column):
+    """``apply_batch`` from a stored batch summary; ``new_vid`` names a new version and may be a column of it."""
     k = spec.key
     judged = judge(summary, current, spec, [])
     closures = judged.where(F.col("changed") & F.col("c_vid").isNotNull()).select(
         k, F.col("c_vid").alias("vid"), F.col("c_start").alias("start_date"), min_ts.alias("end_date")
     )
-    bseq = batch_seq if isinstance(batch_seq, Column) else F.lit(batch_seq)
     inserts = (
         judged.where(F.col("insert"))
-        .select(k, *[F.col(f"l_{d}").alias(d) for d in spec.dim_attrs])
+        .select(k, new_vid.cast("bigint").alias("vid"), *[F.col(f"l_{d}").alias(d) for d in spec.dim_attrs])
         .dropDuplicates([k])
-        .select(k, (-bseq).cast("bigint").alias("vid"), *spec.dim_attrs, min_ts.alias("start_date"))
+        .withColumn("start_date", min_ts)
     )
     return closures, inserts
 

@@ -14,3 +14,5 @@ RUN_DATE = dt.date(2026, 1, 31)
 RUN_CLOCK = dt.datetime(2026, 2, 1, 0, 0, 0)
 # Day at which the dimension history views are taken.
 AS_OF_DAY = dt.date(2025, 7, 1)
+# The clock of an earlier load run, which sees only what had arrived by then.
+FIRST_RUN_CLOCK = dt.datetime(2026, 1, 16, 0, 0, 0)
