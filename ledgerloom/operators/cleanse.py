@@ -16,6 +16,8 @@ from ledgerloom.functions.coerce import to_date_strict, to_load_timestamp, to_pr
 from ledgerloom.schemas import SALES_COLUMNS
 
 DUPLICATE_REASON = "duplicated transaction_id"
+# The lines of one repeated transaction id are dealt to this many tasks.
+SALTS = 32
 
 
 def null_reason(column: str) -> str:
@@ -50,16 +52,17 @@ def _id_key():
 def mark_duplicates(scan: DataFrame) -> DataFrame:
     """Flag ``_dup`` on every line of a file whose transaction id recurs later in that file.
 
-    The last line per (file, id) comes from a grouped max, which is combined
-    map-side, then joins back on the same key; a hot id is split by skew-join
-    handling rather than sorted in one window task.
+    The last line of each repeated id comes from a grouped max, which is
+    combined map-side.  It joins back once per salt, so that the lines of an id
+    that fills half a file are spread over many tasks.
     """
-    keyed = scan.withColumn("_tid", _id_key())
-    last = keyed.groupBy("file_name", "_tid").agg(F.max("line_no").alias("_last_line"))
+    keyed = scan.withColumns({"_tid": _id_key(), "_salt": F.pmod("line_no", F.lit(SALTS))})
+    repeated = keyed.groupBy("file_name", "_tid").agg(F.max("line_no").alias("_last_line"), F.count("*").alias("_lines")).where("_lines > 1")
+    last = repeated.drop("_lines").withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return (
-        keyed.join(last, ["file_name", "_tid"])
-        .withColumn("_dup", F.col("line_no") < F.col("_last_line"))
-        .drop("_tid", "_last_line")
+        keyed.join(last, ["file_name", "_tid", "_salt"], "left")
+        .withColumn("_dup", F.coalesce(F.col("line_no") < F.col("_last_line"), F.lit(False)))
+        .drop("_tid", "_salt", "_last_line")
     )
 
 

@@ -159,8 +159,8 @@ def column_set(inbox_files: DataFrame) -> DataFrame:
     )
 
 
-def gate(gated: DataFrame, columns: DataFrame, stats: DataFrame, distinct: DataFrame) -> DataFrame:
-    """The whole suite per gated file: failing rules and the pass verdict."""
+def rule_results(gated: DataFrame, columns: DataFrame, stats: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Result of every rule for every gated file: (file_name, tag, success); the tag names rule and column."""
     rules = [
         _rule_rows(stats, ["file_name"], _REGEX_RULES + _NOT_NULL_RULES + _BETWEEN_RULES).select(
             "file_name", F.concat_ws(":", "rule", "column").alias("tag"), "success"
@@ -170,12 +170,14 @@ def gate(gated: DataFrame, columns: DataFrame, stats: DataFrame, distinct: DataF
             "file_name", F.lit("column_set:*").alias("tag"), F.coalesce("success", F.lit(False)).alias("success")
         ),
     ]
-    allrules = rules[0]
-    for r in rules[1:]:
-        allrules = allrules.unionByName(r)
+    return rules[0].unionByName(rules[1]).unionByName(rules[2])
+
+
+def verdicts(results: DataFrame) -> DataFrame:
+    """Failing rules and the pass verdict of each file from the results of its rules."""
     failed = F.array_sort(F.collect_list(F.when(~F.col("success"), F.col("tag"))))
     return (
-        allrules.groupBy("file_name")
+        results.groupBy("file_name")
         .agg(F.count_if(~F.col("success")).alias("rules_failed"), failed.alias("_failed"))
         .select(
             "file_name",
@@ -186,6 +188,11 @@ def gate(gated: DataFrame, columns: DataFrame, stats: DataFrame, distinct: DataF
     )
 
 
+def gate(gated: DataFrame, columns: DataFrame, stats: DataFrame, distinct: DataFrame) -> DataFrame:
+    """The whole suite per gated file: failing rules and the pass verdict."""
+    return verdicts(rule_results(gated, columns, stats, distinct))
+
+
 def rules_by_day(clean: DataFrame) -> DataFrame:
     """The row rules sliced by transaction day instead of by file."""
     stats = clean.groupBy("transaction_date").agg(*_row_rule_aggregates())

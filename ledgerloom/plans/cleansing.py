@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import cleanse as cl
 from ledgerloom.operators import dims
-from ledgerloom.plans.common import cleansed, tables
+from ledgerloom.plans.common import cleansed, kept, tables, warehouse_root
 from ledgerloom.schemas import SALES_COLUMNS
 from ledgerloom.session import new_work_dir
 from ledgerloom.sources import inbox
@@ -78,9 +78,16 @@ def clean_sales(spark: SparkSession, folder: str) -> DataFrame:
     return cl.clean_rows(cleansed(tables(spark, folder)))
 
 
-def cleanse_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Every scanned line as clean or rejected with its reason."""
-    return cl.outcomes(cleansed(tables(spark, folder)))
+def cleanse_rows(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every scanned line as clean or rejected with its reason.
+
+    The clean rows are kept for staging in ``clean_sales`` under ``root``, the
+    rejected lines in ``failed_sales``, each by file; another call replaces the rows of its files.
+    """
+    c, root = cleansed(tables(spark, folder), reuse=True), warehouse_root(spark, root)
+    kept(cl.clean_rows(c), f"{root}/clean_sales", "file_name")
+    kept(cl.rejected_rows(c), f"{root}/failed_sales", "file_name")
+    return cl.outcomes(c)
 
 
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerloom.operators import cleanse as cl
 from ledgerloom.operators import quality as q
 from ledgerloom.schemas import INPUTS
+from ledgerloom.session import checkpoint_root, new_work_dir
 from ledgerloom.sources import inbox
 from ledgerloom.sources.tables import read_input
 
@@ -37,12 +38,25 @@ def materialize(df: DataFrame) -> DataFrame:
     reads the stored rows instead of recomputing (and re-planning) the lineage,
     and a lost executor costs a re-read, not a recomputation.
     """
-    from ledgerloom.session import checkpoint_root
-
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
+def kept(rows: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    """Store ``rows`` as the table at ``path`` and return the stored rows.
+
+    Replaces the whole table, or with ``by`` only the partitions that ``rows`` holds.
+    """
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (writer.partitionBy(by) if by else writer).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def warehouse_root(spark: SparkSession, root: str | None) -> str:
+    """The folder of lasting tables that the caller names, or a new one."""
+    return (root or new_work_dir(spark, "warehouse")).rstrip("/")
+
+
 def cleansed(t: Tables, reuse: bool = False) -> DataFrame:
     """Every scanned inbox line with coerced values and its outcome.
 

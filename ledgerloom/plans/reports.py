@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import dims, ledger
-from ledgerloom.plans.common import tables
+from ledgerloom.plans.common import kept, materialize, tables, warehouse_root
 from ledgerloom.plans.defaults import AS_OF_DAY
 
 
@@ -19,9 +19,14 @@ def daily_load_health(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.daily_load_health(tables(spark, folder).etl_stats)
 
 
-def daily_etl_report(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    """The daily load report for ``day`` (default: the newest ledger day)."""
-    return ledger.daily_etl_report(tables(spark, folder).etl_stats, day)
+def daily_etl_report(spark: SparkSession, folder: str, day=None, root: str | None = None) -> DataFrame:
+    """The daily load report for ``day`` (default: the newest ledger day).
+
+    The reports are kept in ``daily_etl_report`` under ``root``, one row for each day reported on.
+    """
+    report = materialize(ledger.daily_etl_report(tables(spark, folder).etl_stats, day))
+    kept(report, f"{warehouse_root(spark, root)}/daily_etl_report", "report_date")
+    return report
 
 
 def failure_alerts(spark: SparkSession, folder: str, day=None) -> DataFrame:

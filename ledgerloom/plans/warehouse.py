@@ -14,12 +14,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerloom import schemas
 from ledgerloom.functions.ranking import global_row_number
 from ledgerloom.operators import cleanse as cl
+from ledgerloom.operators import ledger as lg
 from ledgerloom.operators import load, lookup, quality as q, scd2
 from ledgerloom.operators.scd2 import CUSTOMER, PRODUCT, SPECS
-from ledgerloom.plans.common import cleansed, materialize, tables, triage
+from ledgerloom.plans.common import cleansed, kept, materialize, tables, triage, warehouse_root
 from ledgerloom.plans.defaults import RUN_CLOCK
+from ledgerloom.plans.lasting import Warehouse
 
 
 def _clean(t) -> DataFrame:
@@ -85,6 +88,12 @@ def _with_new_sk(t, spec, inserts):
     return scd2.assign_surrogates(inserts.withColumn("batch_seq", F.lit(1).cast("bigint")), spec, base)
 
 
+def _snapshot(spark, folder, spec, root, clock) -> DataFrame:
+    """The dimension after the batch, stored as the snapshot of its load beside earlier ones."""
+    name = f"dim_{spec.kind}/loaded={clock:%Y%m%dT%H%M%S}"
+    return kept(_dimension_after(tables(spark, folder), spec), f"{warehouse_root(spark, root)}/{name}")
+
+
 def _dimension_after(t, spec) -> DataFrame:
     rows = passing_batch(t)
     min_ts = _scalar(rows.agg(F.min("transaction_date")))
@@ -99,14 +108,14 @@ def _dimension_after(t, spec) -> DataFrame:
     return kept.unionByName(new)
 
 
-def scd2_customer(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer dimension after applying the inbox batch as type 2 history."""
-    return _dimension_after(tables(spark, folder), CUSTOMER)
+def scd2_customer(spark: SparkSession, folder: str, root: str | None = None, clock=RUN_CLOCK) -> DataFrame:
+    """The customer dimension after applying the inbox batch as type 2 history, stored as a new snapshot."""
+    return _snapshot(spark, folder, CUSTOMER, root, clock)
 
 
-def scd2_product(spark: SparkSession, folder: str) -> DataFrame:
-    """The product dimension after applying the inbox batch as type 2 history."""
-    return _dimension_after(tables(spark, folder), PRODUCT)
+def scd2_product(spark: SparkSession, folder: str, root: str | None = None, clock=RUN_CLOCK) -> DataFrame:
+    """The product dimension after applying the inbox batch as type 2 history, stored as a new snapshot."""
+    return _snapshot(spark, folder, PRODUCT, root, clock)
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,10 +174,18 @@ def _sk_of_vid(t, spec, inserts, facts, prefix):
     ).drop("_new_sk")
 
 
-def fact_load(spark: SparkSession, folder: str, clock=RUN_CLOCK) -> DataFrame:
-    """The facts the inbox batch would insert, bound to the versions valid on their dates."""
+def fact_load(spark: SparkSession, folder: str, clock=RUN_CLOCK, root: str | None = None) -> DataFrame:
+    """The facts the inbox batch inserts, bound to the versions valid on their dates.
+
+    They are stored under ``root`` beside the facts of other loads; repeating a load replaces its own.
+    """
     t = tables(spark, folder)
-    ch = _batch(t)
+    names = schemas.FACT_SALES.fieldNames()
+    return kept(_new_facts(t, _batch(t), clock).select(*names), f"{warehouse_root(spark, root)}/fact_sales/loaded={clock:%Y%m%dT%H%M%S}")
+
+
+def _new_facts(t, ch, clock) -> DataFrame:
+    """The facts of a planned batch with their keys."""
     f = _sk_of_vid(t, CUSTOMER, ch.customer_inserts, ch.facts, "customer")
     f = _sk_of_vid(t, PRODUCT, ch.product_inserts, f, "product")
     base = _scalar(t.fact_sales.agg(F.coalesce(F.max("sale_id"), F.lit(0))))
@@ -182,12 +199,44 @@ def fact_load(spark: SparkSession, folder: str, clock=RUN_CLOCK) -> DataFrame:
         "amount",
         "quantity",
         F.lit(clock).cast("timestamp_ntz").alias("loaded_at"),
+        "customer_id",
+        "product_id",
     )
 
 
-def load_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the inbox batch would commit, and what it would add or close."""
-    v = load.batch_verdict(_batch(tables(spark, folder)))
+def load_batch(spark: SparkSession, folder: str, root: str | None = None, clock=RUN_CLOCK) -> DataFrame:
+    """Load the inbox batch into the lasting warehouse ``root``, all or nothing.
+
+    Returns whether it committed and what it added or closed.  The ledger row,
+    written last, makes both dimensions and the facts visible together.
+    """
+    w = Warehouse(spark, folder, warehouse_root(spark, root))
+    ch = _batch(w)
+    v = materialize(load.batch_verdict(ch))
+    verdict = v.first()
+    load_id = w.etl_stats.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] + 1
+    if verdict["committed"]:
+        parts = []
+        for spec, closures, inserts in ((CUSTOMER, ch.customer_closures, ch.customer_inserts), (PRODUCT, ch.product_closures, ch.product_inserts)):
+            opened = _with_new_sk(w, spec, inserts).drop("vid").withColumnRenamed(spec.sk, "vid")
+            parts.append(w.after_load(spec, w.versions(spec), closures, opened, load_id))
+        facts = _new_facts(w, ch, clock).withColumn("batch_seq", F.lit(1).cast("bigint"))
+        kept(facts, w.path(f"fact_sales/load_id={load_id}"))
+        w.store_versions(materialize(parts[0].unionByName(parts[1])))
+    w.record(
+        {
+            "id": load_id,
+            "file_name": "all files that pass the gate",
+            "status": lg.SUCCESS if verdict["committed"] else lg.FAILED,
+            "error_message": verdict["failure"],
+            "processed_at": clock,
+            "batch_seq": 1,
+            "run_no": None,
+            "clean_rows": None,
+            "rejected_rows": None,
+            "facts_added": verdict["facts_added"] if verdict["committed"] else 0,
+        }
+    )
     counts = ["customers_closed", "customer_versions_added", "products_closed", "product_versions_added", "facts_added"]
     return v.select(
         "committed", *[F.when(F.col("committed"), F.col(c)).otherwise(F.lit(0)).cast("bigint").alias(c) for c in counts]
@@ -228,17 +277,15 @@ def version_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def stage_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging rows of the first loadable file: its clean rows numbered by line."""
+def stage_batch(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Staging rows of the first loadable file: its clean rows numbered by line.
+
+    They replace whatever ``stg_raw_sales`` under ``root`` held.
+    """
     t = tables(spark, folder)
     clean = _clean(t).join(q.gated_files(triage(t)), "file_name", "left_semi")
     first = clean.agg(F.min("file_name").alias("file_name"))
     rows = clean.join(first, "file_name", "left_semi")
     ranked = global_row_number(rows, [("line_no", True)], "raw_id")
-    return ranked.select("raw_id", *[c for c in cl_columns() if c not in ("file_name", "line_no")])
-
-
-def cl_columns():
-    from ledgerloom.schemas import CLEAN_SALES
+    return kept(ranked.select(*schemas.STAGING.fieldNames()), f"{warehouse_root(spark, root)}/stg_raw_sales")
 
-    return [f.name for f in CLEAN_SALES.fields]
