@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerloom.operators import scd2
+
 CUSTOMER = {"name": "customer", "key": "customer_id", "sk": "customer_sk", "attrs": ["first_name", "city", "email"]}
 PRODUCT = {"name": "product", "key": "product_id", "sk": "product_sk", "attrs": ["name", "price", "category"]}
 
@@ -205,60 +208,38 @@ def customer_count_approx(fact: DataFrame, dim_customer: DataFrame, rsd: float =
     )
 
 
-def _sum_of(name: str, *parts: DataFrame) -> DataFrame:
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    return u.agg(F.sum("v").alias("violations")).select(F.lit(name).alias("check_name"), "violations")
+# Checks that one row breaks by itself; the others follow from all rows of a key.
+ROW_CHECKS = ("fact_amount_min", "fact_quantity_min", "customer_width", "product_width", "product_price_min", "interval_inverted")
+
+
+def _entry(tag: str, key: str, **counts):
+    """One entry of the audit: a tagged key, and what its row adds to the counts of that key."""
+    names = ("uses", "versions", "current", *ROW_CHECKS)
+    return F.struct(F.lit(tag).alias("tag"), F.col(key).cast("string").alias("key"), *[F.coalesce(F.lit(counts.get(c, 0)).cast("bigint"), F.lit(0)).alias(c) for c in names])
+
+
+def _versions(dim: DataFrame, spec: scd2.DimSpec, **checks) -> DataFrame:
+    long = reduce(lambda a, b: a | b, [F.length(c) > n for c, n in spec.widths])
+    checks |= {f"{spec.kind}_width": long, "interval_inverted": F.col("end_date") < F.col("start_date")}
+    return dim.select(F.inline(F.array(_entry(spec.sk, spec.sk, versions=1, **checks), _entry(spec.key, spec.key, current=F.col("is_current")))))
 
 
 def integrity_audit(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
-    """Violation counts of the warehouse constraints, one row per check (zeros included)."""
-    ln = F.length
-    f = fact.agg(
-        F.count_if(F.col("amount") < F.lit(0.01)).alias("fact_amount_min"),
-        F.count_if(F.col("quantity") <= 0).alias("fact_quantity_min"),
-    )
-    dup = (
-        fact.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-        .agg(F.count(F.lit(1)).alias("fact_transaction_unique"))
-    )
-    miss_c = fact.select("customer_sk").join(dim_customer.select("customer_sk"), "customer_sk", "left_anti").agg(
-        F.count(F.lit(1)).alias("fact_customer_missing")
-    )
-    miss_p = fact.select("product_sk").join(dim_product.select("product_sk"), "product_sk", "left_anti").agg(
-        F.count(F.lit(1)).alias("fact_product_missing")
-    )
-    cw = dim_customer.agg(
-        F.count_if(
-            (ln("customer_id") > 50) | (ln("first_name") > 100) | (ln("city") > 100) | (ln("email") > 100)
-        ).alias("customer_width"),
-        F.count_if(F.col("end_date") < F.col("start_date")).alias("_ci"),
-    )
-    pw = dim_product.agg(
-        F.count_if((ln("product_id") > 50) | (ln("name") > 255) | (ln("category") > 100)).alias("product_width"),
-        F.count_if(F.col("price") < F.lit(0.01)).alias("product_price_min"),
-        F.count_if(F.col("end_date") < F.col("start_date")).alias("_pi"),
-    )
-    cur_c = dim_customer.groupBy("customer_id").agg(F.count_if(F.col("is_current")).alias("_n")).agg(
-        F.count_if(F.col("_n") != 1).alias("_cc")
-    )
-    cur_p = dim_product.groupBy("product_id").agg(F.count_if(F.col("is_current")).alias("_n")).agg(
-        F.count_if(F.col("_n") != 1).alias("_pc")
-    )
-    rows = [
-        f.select(F.lit("fact_amount_min").alias("check_name"), F.col("fact_amount_min").alias("violations")),
-        f.select(F.lit("fact_quantity_min").alias("check_name"), F.col("fact_quantity_min").alias("violations")),
-        dup.select(F.lit("fact_transaction_unique").alias("check_name"), F.col("fact_transaction_unique").alias("violations")),
-        miss_c.select(F.lit("fact_customer_missing").alias("check_name"), F.col("fact_customer_missing").alias("violations")),
-        miss_p.select(F.lit("fact_product_missing").alias("check_name"), F.col("fact_product_missing").alias("violations")),
-        cw.select(F.lit("customer_width").alias("check_name"), F.col("customer_width").alias("violations")),
-        pw.select(F.lit("product_width").alias("check_name"), F.col("product_width").alias("violations")),
-        pw.select(F.lit("product_price_min").alias("check_name"), F.col("product_price_min").alias("violations")),
-        _sum_of("interval_inverted", cw.select(F.col("_ci").alias("v")), pw.select(F.col("_pi").alias("v"))),
-        _sum_of("current_count", cur_c.select(F.col("_cc").alias("v")), cur_p.select(F.col("_pc").alias("v"))),
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out.select("check_name", F.col("violations").cast("bigint"))
+    """Violation counts of the warehouse constraints, one row per check (zeros included).
+
+    Every row gives an entry for each of its keys, and one aggregate by key
+    holds all that the checks need, so each table is read once and a hot key is combined before the shuffle.
+    """
+    sale = _entry("transaction", "transaction_id", uses=1, fact_amount_min=F.col("amount") < F.lit(0.01), fact_quantity_min=F.col("quantity") <= 0)
+    entries = fact.select(F.inline(F.array(sale, _entry("customer_sk", "customer_sk", uses=1), _entry("product_sk", "product_sk", uses=1))))
+    entries = entries.unionByName(_versions(dim_customer, scd2.CUSTOMER)).unionByName(_versions(dim_product, scd2.PRODUCT, product_price_min=F.col("price") < F.lit(0.01)))
+    keys = entries.groupBy("tag", "key").agg(*[F.sum(c).alias(c) for c in entries.columns[2:]])
+    missing = F.when(F.col("versions") == 0, F.col("uses"))
+    found = {c: F.sum(c) for c in ROW_CHECKS} | {
+        "fact_transaction_unique": F.count_if((F.col("tag") == "transaction") & (F.col("uses") > 1)),
+        "fact_customer_missing": F.sum(F.when(F.col("tag") == "customer_sk", missing)),
+        "fact_product_missing": F.sum(F.when(F.col("tag") == "product_sk", missing)),
+        "current_count": F.count_if(F.col("tag").isin("customer_id", "product_id") & (F.col("current") != 1)),
+    }
+    row = keys.agg(*[F.coalesce(total, F.lit(0)).cast("bigint").alias(name) for name, total in found.items()])
+    return row.unpivot([], list(found), "check_name", "violations")
