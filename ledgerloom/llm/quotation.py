@@ -1,9 +1,9 @@
 """Conversations rebuilt from messages that quote each other.
 
 Quoted lines start with one ``>`` per level.  What a message quotes from some
-level on is, without these marks, the whole of an earlier message with its own
-quotes.  Hashes of these passages are looked up among all messages; the nearest
-level that is found names the parent, so a missing message is passed over.
+level on is, without these marks, an earlier message with its own quotes.
+Hashes of three levels in a row are looked up among all messages, as mails often
+drop the deeper ones; the nearest level that is found names the parent, so a missing message is passed over.
 Where no passage is whole, the writer of most quoted lines counts.  Messages
 are then placed by their distance from the first one, without quotes.  All
 steps are DataFrame operations.
@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.common import cut, stored
 
+# A text and what it quotes down to this many levels, its own included, tell a message from others.
+LEVELS = 3
 MARKS = r"^(?:\s{0,3}>)+"
 
 
@@ -47,7 +49,7 @@ def parents(messages: DataFrame, within: list[str]) -> DataFrame:
     lines = F.transform(F.split("text", "\n"), lambda line: F.struct(_level(line).alias("level"), _normal(line).alias("plain")))
     parsed = stored(messages.select(*ids, F.filter(lines, lambda x: x["plain"] != "").alias("lines")).where("size(lines) > 0"), "message-lines")
     passages = parsed.select(*ids, "lines", F.explode(F.sequence(F.lit(0), F.array_max("lines.level"))).alias("level"))
-    passages = passages.selectExpr(*ids, "level", "xxhash64(transform(filter(lines, x -> x.level >= level), x -> struct(x.level - level as level, x.plain as plain))) as hash")
+    passages = passages.selectExpr(*ids, "level", f"xxhash64(transform(filter(lines, x -> x.level >= level and x.level < level + {LEVELS}), x -> struct(x.level - level as level, x.plain as plain))) as hash")
     whole = _latest_writers(passages.where("level > 0"), passages.where("level = 0").drop("level"), within)
     whole = cut(whole.groupBy(*ids).agg(F.min(F.struct("level", "parent_id"))["parent_id"].alias("parent_id")))
 
