@@ -81,16 +81,14 @@ def conversations(messages: DataFrame) -> DataFrame:
     whole = F.expr(" and ".join(f"{name} is not null" for name in ids))
     known = rows.where(whole).dropDuplicates(ids)
     linked = stored(known.select(*ids).join(parents(known, within), ids, "left"), "replies")
-    # Jump twice as far towards the first message each time.
-    up = linked.select(*ids, F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("position"))
-    while True:
-        far = up.selectExpr(*within, "message_id as top", "top as next", "position as more")
-        up = cut(up.join(far, [*within, "top"]).selectExpr(*ids, "next as top", "position + more as position", "next <> top as moved"))
-        if not up.where("moved").take(1):
-            break
-        up = up.drop("moved")
+    # Jump twice as far towards the first message each time; those that reached theirs wait.
+    up = linked.select(*ids, F.coalesce("parent_id", "message_id").alias("top"), F.col("parent_id").isNotNull().cast("int").alias("position"), F.col("parent_id").isNotNull().alias("moves"))
+    while up.where("moves").take(1):
+        far = up.selectExpr(*within, "message_id as top", "top as next", "position as more", "moves as further")
+        jumped = up.where("moves").join(far, [*within, "top"]).selectExpr(*ids, "next as top", "position + more as position", "further as moves")
+        up = cut(up.where("not moves").unionByName(jumped))
     own = F.trim(F.array_join(F.filter(F.split("text", "\n"), lambda line: _level(line) == 0), "\n"), F.lit(" \n\r\t")).alias("text")
-    placed = known.join(up.drop("moved"), ids).join(linked, ids)
+    placed = known.join(up.drop("moves"), ids).join(linked, ids)
     placed = placed.select(*within, F.col("top").alias("conversation_id"), "position", "message_id", "parent_id", "role", own)
     alone = rows.where(~whole).select(*within, F.col("message_id").alias("conversation_id"), F.lit(0).alias("position"), "message_id", F.lit(None).cast("long").alias("parent_id"), "role", own)
     return placed.union(alone)
