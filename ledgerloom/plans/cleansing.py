@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import cleanse as cl
 from ledgerloom.operators import dims
 from ledgerloom.plans.common import cleansed, kept, tables, warehouse_root
-from ledgerloom.schemas import SALES_COLUMNS
 from ledgerloom.session import new_work_dir
 from ledgerloom.sources import inbox
 from ledgerloom.sources.csv_content import read_csv_content
