@@ -34,6 +34,17 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     return links.selectExpr("u as node", "v as component").union(links.selectExpr("v as node", "v as component").distinct())
 
 
+def runs_apart(runs: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of ``runs`` (run, id, other columns) whose run is not yet connected by ``links``, with their ``part``.
+
+    Members of one part are connected already and need no comparison with each other.
+    """
+    groups = components(links).selectExpr("node as id", "component as part")
+    runs = runs.join(groups, "id", "left").withColumn("part", F.coalesce("part", "id"))
+    split = runs.groupBy("run").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi").select("run")
+    return cut(runs.join(split, "run", "left_semi"))
+
+
 def pairs_apart(runs: DataFrame, links: DataFrame, condition: str = "true") -> DataFrame:
     """Distinct pairs (a, b) that share a run but are not yet connected by ``links``.
 
@@ -41,10 +52,7 @@ def pairs_apart(runs: DataFrame, links: DataFrame, condition: str = "true") -> D
     named with _a and _b.  Members that are connected already are not paired
     with each other, so a large group of copies costs no square of its size.
     """
-    groups = components(links).selectExpr("node as id", "component as part")
-    runs = runs.join(groups, "id", "left").withColumn("part", F.coalesce("part", "id"))
-    split = runs.groupBy("run").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi").select("run")
-    runs = cut(runs.join(split, "run", "left_semi"))
+    runs = runs_apart(runs, links)
     parts = runs.select("run", "part").distinct()
     across = parts.selectExpr("run", "part as part_a").join(parts.selectExpr("run", "part as part_b"), "run").where("part_a < part_b")
     left, right = (runs.select("run", *(F.col(c).alias(f"{c}_{s}") for c in runs.columns if c != "run")) for s in "ab")

@@ -5,6 +5,8 @@ shingles, two sets that are similar enough share one of their first shingles.
 The first order finds the candidates: prefixes are dealt to shards as packed
 arrays and met there.  128 further orders, each over a part of all shingles,
 must agree as well: similar sets start with the same shingle in most of them.
+A sketch of each set then bounds from below how many shingles two sets do not
+share, which rules out most candidates under the threshold and no similar pair.
 Whole sets are fetched and compared exactly only for candidates that pass.
 
 The first order puts shingles that many documents hold last, after a
@@ -23,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.common import cut, stored, table, text_pieces
-from ledgerloom.llm.components import components, pairs_apart
+from ledgerloom.llm.components import components, runs_apart
 from ledgerloom.llm.words import STEP, distinct_per_text, mix, shingle_hashes, word_hashes
 
 WORDS = 5
@@ -32,12 +34,16 @@ NUM, DEN = 3, 4
 # Of each further order one bit of the first shingle is kept.  At the least similarity 16 of 128
 # bits differ on average; more than 40 do for fewer than one such pair in a hundred million.
 ORDERS, MOST_APART = 128, 40
+# A set's sketch tells for each of 1024 slots whether the set has an odd number of shingles there.
+SKETCH_BITS = 10
+# Members of a run compared in one piece; longer runs are cut, and the pieces compared two by two.
+PIECE = 4096
+ROWS_PER_TASK = 50_000
+PAIRS_AT_ONCE = 1 << 20
 SLOT_BITS = 20
 WANTED_SLOTS = 1 << 22
 ENTRIES_PER_SHARD = 500_000
 ENTRIES_PER_FLUSH = 2_000_000
-# Sizes are compared on a scale of steps of 15 %; 3 steps cover the ratio NUM / DEN.
-SIZE_STEP, SIZE_REACH = 1.15, 3
 
 
 def _sets(text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -46,8 +52,7 @@ def _sets(text: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, np
         values, sizes = distinct_per_text(*shingle_hashes(*word_hashes(data, at), WORDS))
         total = np.concatenate([[np.uint64(0)], np.cumsum(mix(values ^ STEP), dtype=np.uint64)])
         ends = np.cumsum(sizes)
-        code = np.minimum(127, np.log(np.maximum(sizes, 1)) / np.log(SIZE_STEP)).astype(np.uint64)
-        ids = mix(total[ends] - total[ends - sizes] + sizes.astype(np.uint64) * STEP) & ~np.uint64(255) | code << np.uint64(1)
+        ids = mix(total[ends] - total[ends - sizes] + sizes.astype(np.uint64) * STEP) & ~np.uint64(1)
         yield lo, hi, values, sizes, np.where(sizes > 0, ids, np.uint64(0))
 
 
@@ -75,6 +80,27 @@ def _starts(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.packbits(bits).view(np.int64).reshape(-1, 2)
 
 
+def _sketches(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each set's sketch, as one row of bytes.
+
+    A slot in which two sketches differ holds a shingle that only one of the sets has.
+    """
+    slot = np.repeat(np.arange(len(sizes)), sizes) << SKETCH_BITS | (values >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+    slot, counts = _counted(slot)
+    slot = slot[counts % 2 == 1]
+    byte, _ = _counted(slot >> 3)
+    sketches = np.zeros(len(sizes) << SKETCH_BITS - 3, np.uint8)
+    if len(slot):
+        sketches[byte] = np.bitwise_or.reduceat((1 << (slot & 7)).astype(np.uint8), np.searchsorted(slot >> 3, byte))
+    return sketches.reshape(len(sizes), -1)
+
+
+def _counted(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a sorted array and how often each occurs."""
+    at = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])) if len(ordered) else np.zeros(0, np.int64)
+    return ordered[at], np.diff(np.append(at, len(ordered)))
+
+
 def _within(sizes: np.ndarray, take: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(index of the first ``take`` values of each set, their set, their place in it)."""
     row = np.repeat(np.arange(len(sizes)), take)
@@ -83,29 +109,30 @@ def _within(sizes: np.ndarray, take: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _describe(docs: DataFrame) -> DataFrame:
-    """One row per document (doc_id, n_shingles, set_id, starts), and rows with counts of shingles by slot."""
+    """One row per document (doc_id, n_shingles, set_id, starts, sketch), and rows with counts of shingles by slot."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << SLOT_BITS, np.uint32)
-        kinds = [pa.int64()] * 5 + [pa.int32(), pa.binary()]
-        names = ["doc_id", "n_shingles", "set_id", "start_1", "start_2", "part", "counts"]
+        kinds = [pa.int64()] * 5 + [pa.binary(), pa.int32(), pa.binary()]
+        names = ["doc_id", "n_shingles", "set_id", "start_1", "start_2", "sketch", "part", "counts"]
         for batch in batches:
-            sizes, ids, starts = [], [], []
+            sizes, ids, starts, sketches = [], [], [], []
             for _, _, values, n, own in _sets(batch.column("text")):
                 counts += np.bincount((values >> np.uint64(64 - SLOT_BITS)).astype(np.int64), minlength=1 << SLOT_BITS).astype(np.uint32)
                 sizes.append(n)
                 ids.append(own.view(np.int64))
                 starts.append(_starts(values, n))
+                sketches += [x.tobytes() for x in _sketches(values, n)]
             if len(batch):
                 none = pa.nulls(len(batch))
-                columns = [batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ids)), *map(pa.array, np.ascontiguousarray(np.concatenate(starts).T)), none, none]
+                columns = [batch.column("doc_id"), pa.array(np.concatenate(sizes)), pa.array(np.concatenate(ids)), *map(pa.array, np.ascontiguousarray(np.concatenate(starts).T)), pa.array(sketches, pa.binary()), none, none]
                 yield pa.record_batch([c.cast(k) for c, k in zip(columns, kinds)], names=names)
         if counts.any():
             parts = [x.tobytes() for x in np.split(counts, 64)]
             none = pa.nulls(64, pa.int64())
-            yield pa.record_batch([none] * 5 + [pa.array(range(64), pa.int32()), pa.array(parts, pa.binary())], names=names)
+            yield pa.record_batch([none] * 5 + [pa.nulls(64, pa.binary()), pa.array(range(64), pa.int32()), pa.array(parts, pa.binary())], names=names)
 
-    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, start_1 long, start_2 long, part int, counts binary")
+    return docs.mapInArrow(run, "doc_id long, n_shingles long, set_id long, start_1 long, start_2 long, sketch binary, part int, counts binary")
 
 
 def _ranks(described: DataFrame) -> np.ndarray:
@@ -198,6 +225,50 @@ def _meet(rows: pd.DataFrame) -> pd.DataFrame:
     )
 
 
+def _candidates(rows: pd.DataFrame) -> pd.DataFrame:
+    """Pairs (a, b) of sets that share a run, are in different parts and may be similar by all filters."""
+    rows = rows.sort_values(["run", "lo", "hi", "piece"], kind="stable")
+    run, lo, hi, piece, ids, part, n, short = (rows[c].to_numpy() for c in ("run", "lo", "hi", "piece", "id", "part", "n_shingles", "short"))
+    starts = rows[["start_1", "start_2"]].to_numpy()
+    sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint64).reshape(len(rows), -1)
+    new = np.flatnonzero(np.concatenate([[True], (run[1:] != run[:-1]) | (lo[1:] != lo[:-1]) | (hi[1:] != hi[:-1])]))
+    length = np.diff(np.append(new, len(rows)))
+    end = np.repeat(new + length, length)
+    # Within a piece each member meets those after it, between two pieces those of the other one.
+    other = np.repeat(new + np.add.reduceat((piece == lo).astype(np.int64), new), length)
+    begin = np.where(lo == hi, np.arange(len(rows)) + 1, np.where(piece == lo, other, end))
+    before = np.concatenate([[0], np.cumsum(end - begin)])
+    found, at = [np.zeros((0, 2), np.int64)], 0
+    while at < len(rows):
+        to = max(at + 1, int(np.searchsorted(before, before[at] + PAIRS_AT_ONCE, "right")) - 1)
+        i = np.repeat(np.arange(at, to), (end - begin)[at:to])
+        j = np.arange(before[at], before[to]) - before[i] + begin[i]
+        at = to
+        less, more = np.minimum(n[i], n[j]), np.maximum(n[i], n[j])
+        use = (part[i] != part[j]) & (DEN * less >= NUM * more) & (short[i] & (n[i] <= n[j]) | short[j] & (n[j] <= n[i]))
+        i, j = i[use], j[use]
+        most = (DEN - NUM) * (n[i] + n[j]) // (DEN + NUM)
+        use = np.bitwise_count(starts[i] ^ starts[j]).sum(1, np.int64) <= np.minimum(most, MOST_APART)
+        i, j, most = i[use], j[use], most[use]
+        use = np.bitwise_count(sketches[i] ^ sketches[j]).sum(1, np.int64) <= most
+        pairs = np.stack([ids[i[use]], ids[j[use]]], 1)
+        pairs.sort(1)
+        found.append(np.unique(pairs, axis=0))
+    return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+
+def _still_apart(runs: DataFrame, links: DataFrame, classes: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of a run's members that ``links`` don't connect and that may be similar."""
+    runs = runs_apart(runs, links)
+    pieces = runs.groupBy("run").agg(F.ceil(F.count("*") / PIECE).cast("int").alias("pieces"))
+    runs = runs.join(pieces, "run").withColumn("piece", F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int"))
+    runs = runs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    runs = runs.select("run", "id", "part", "short", "piece", F.least("piece", "other").alias("lo"), F.greatest("piece", "other").alias("hi"))
+    tasks = runs.count() // ROWS_PER_TASK + 1
+    runs = runs.join(classes.select(F.col("set_id").alias("id"), "n_shingles", "start_1", "start_2", "sketch"), "id")
+    return runs.groupBy(F.pmod(F.xxhash64("run", "lo", "hi"), F.lit(tasks))).applyInPandas(_candidates, "a long, b long").distinct()
+
+
 def _whole_sets(docs: DataFrame, wanted) -> DataFrame:
     """Set ids and shingles of the documents whose slot is wanted.
 
@@ -248,22 +319,22 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     described = stored(_describe(docs), "shingle-sets")
     rank = spark.sparkContext.broadcast(_ranks(described))
-    rows = described.where("part is null").select("doc_id", "n_shingles", "set_id", "start_1", "start_2")
+    rows = described.where("part is null").select("doc_id", "n_shingles", "set_id", "start_1", "start_2", "sketch")
     total = rows.agg(F.sum("n_shingles")).first()[0] or 0
     shards = max(64, int(total * (1 - NUM / DEN)) // ENTRIES_PER_SHARD)
     met = stored(_prefixes(docs, rank, shards).groupBy("shard").applyInPandas(_meet, "run long, a long, b long"), "shared-prefixes")
 
-    classes = cut(rows.where("n_shingles > 0").groupBy("set_id").agg(*(F.min(c).alias(c) for c in ("doc_id", "start_1", "start_2"))))
-    apart = f"bit_count(start_1_a ^ start_1_b) + bit_count(start_2_a ^ start_2_b) <= {MOST_APART}"
+    classes = cut(rows.where("n_shingles > 0").groupBy("set_id").agg(*(F.min(c).alias(c) for c in ("doc_id", "n_shingles", "start_1", "start_2", "sketch"))))
+    # A bit of the further orders differs only where one of the sets has a shingle of its own.
+    most = f"least({MOST_APART}, {DEN - NUM} * (n_a + n_b) div {DEN + NUM})"
+    apart = f"bit_count(start_1_a ^ start_1_b) + bit_count(start_2_a ^ start_2_b) <= {most} and {DEN} * least(n_a, n_b) >= {NUM} * greatest(n_a, n_b)"
     pairs = met.where("b <> 0").selectExpr("least(a, b) a", "greatest(a, b) b").distinct()
     for s in "ab":
-        pairs = pairs.join(classes.selectExpr(f"set_id as {s}", f"start_1 as start_1_{s}", f"start_2 as start_2_{s}"), s)
+        pairs = pairs.join(classes.selectExpr(f"set_id as {s}", f"n_shingles as n_{s}", f"start_1 as start_1_{s}", f"start_2 as start_2_{s}"), s)
     links = _verified(pairs.where(apart).select("a", "b"), classes, docs)
     # Members of a run that are still apart: every pair across two groups is compared.
-    runs = met.where("b = 0").selectExpr("run", "shiftleft(shiftright(a, 1), 1) as id", "a & 1 = 1 as short", "(a & 255) div 2 as size")
-    runs = runs.join(classes.selectExpr("set_id as id", "start_1", "start_2"), "id")
-    sizes = f"abs(size_a - size_b) <= {SIZE_REACH} and ((short_a and size_a <= size_b) or (short_b and size_b <= size_a))"
-    links = links.union(_verified(pairs_apart(runs, links, f"{apart} and {sizes}"), classes, docs))
+    runs = met.where("b = 0").selectExpr("run", "shiftleft(shiftright(a, 1), 1) as id", "a & 1 = 1 as short")
+    links = links.union(_verified(_still_apart(runs, links, classes), classes, docs))
 
     groups = components(links).select(F.col("node").alias("set_id"), "component")
     named = classes.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))

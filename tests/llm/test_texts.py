@@ -67,6 +67,26 @@ def test_similar_documents_match_brute_force(spark, docs):
     assert jaccard_join.jaccard_components(docs.where("false")).count() == 0
 
 
+def test_a_sketch_never_shows_more_differences_than_there_are():
+    pick = np.random.default_rng(4)
+    sets = [np.unique(pick.integers(0, 2**63, n, dtype=np.uint64) * np.uint64(2)) for n in (0, 1, 40, 900, 5000)]
+    sets += [np.unique(np.concatenate([x[len(x) // 5 :], sets[2]])) for x in sets]
+    sketches = jaccard_join._sketches(np.concatenate(sets), np.array([len(x) for x in sets]))
+    for a, x in zip(sketches, sets):
+        for b, y in zip(sketches, sets):
+            assert np.bitwise_count(a ^ b).sum(dtype=int) <= len(np.setxor1d(x, y))
+
+
+def test_long_runs_are_compared_in_pieces(spark, monkeypatch):
+    base = words(80, 60)
+    # A chain: each text differs from the one before in one more word.
+    texts = [" ".join([f"new{k}" for k in range(i)] + base[i:]) for i in range(40)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    want = brute_force_groups(rows.collect())
+    monkeypatch.setattr(jaccard_join, "PIECE", 4)
+    assert {r[0]: (r[1], r[2]) for r in jaccard_join.jaccard_components(rows).collect()} == want
+
+
 def test_one_row_stays_of_each_group_of_similar_documents(spark, docs):
     extra = [(None, " ".join(words(3, 40)), "en", "c"), (None, " ".join(words(70, 40)), "en", "c"), (12, " ".join(words(70, 40)), "en", "c")]
     kept = corpus_pipeline.one_of_similar(spark, docs.unionByName(spark.createDataFrame(extra, SCHEMA)), "")
