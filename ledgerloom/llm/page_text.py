@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.common import table
 
+# Attributes end at the next tag too, so that tags left open cost no second look at what follows.
+ATTRIBUTES = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+"
 # Markup up to the next tag; elements without readable text are passed over whole.
 TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|title)\b{ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)({ATTRIBUTES})(?:>|(?=<)|\Z)|<[!?/][^<>]*>",
     re.DOTALL | re.IGNORECASE,
 )
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -40,16 +42,28 @@ AROUND = set(
     "header masthead footer sidebar aside complementary contentinfo notice cookie cookies consent popup modal alert newsletter subscribe signup "
     "login search form share sharing social related recommended comment comments reply replies disqus respond pagination pager toolbar widget".split()
 )
+COMMENTS = set("comment comments reply replies disqus respond".split())
+# Words that say where a part is or how it is laid out; beside others they change nothing.
+LAYOUT = set("site page main global top bottom left right box bar list links section wrapper container slot unit block area inner outer item content wrap".split())
+
+
+def _names_part(name: str, words: set[str]) -> bool:
+    """Whether a class, id or role as a whole names one of these parts: ``cookie-banner``, but not ``form-factor``."""
+    parts = set(re.split("[_-]+", name)) - {""}
+    return bool(parts & words) and parts <= AROUND | LAYOUT
 
 
 def _around(tag: str, attributes: str, in_main: bool) -> bool:
     """Whether an element holds something other than main text."""
     if tag in ASIDE or tag == "header" and not in_main:
         return True
-    if not attributes:
+    if not attributes.strip():
         return False
-    names = {w for m in NAMED.finditer(attributes) for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower())}
-    return bool(names & AROUND) and tag not in MAIN and tag not in ("body", "html") or bool(HIDDEN.search(re.sub(r"\"[^\"]*\"", lambda m: m[0].replace(" hidden", ""), attributes)))
+    names = {w for m in NAMED.finditer(attributes) for w in (m[1] or m[2] or m[3] or "").lower().split()}
+    # An article is main text whatever it is called, unless it is a reader's comment.
+    words = COMMENTS if tag in MAIN else set() if tag in ("body", "html") else AROUND
+    hidden = HIDDEN.search(re.sub(r"\"[^\"]*\"", lambda m: m[0].replace(" hidden", ""), attributes))
+    return any(_names_part(name, words) for name in names) or bool(hidden)
 
 
 def lines(html: str) -> list[tuple[str, bool, bool]]:
@@ -57,6 +71,7 @@ def lines(html: str) -> list[tuple[str, bool, bool]]:
     out: list[tuple[str, bool, bool]] = []
     open_: list[tuple[str, bool, bool]] = []
     held: list[str] = []
+    count: Counter[str] = Counter()
     main = around = False
 
     def close() -> None:
@@ -75,16 +90,18 @@ def lines(html: str) -> list[tuple[str, bool, bool]]:
             continue
         if m[2]:
             # An end tag closes what was left open inside it; without its start it closes nothing.
-            depth = next((k for k in range(len(open_) - 1, -1, -1) if open_[k][0] == tag), None)
+            depth = next(k for k in range(len(open_) - 1, -1, -1) if open_[k][0] == tag) if count[tag] else None
             close()
             if depth is not None:
                 _, main, around = open_[depth]
+                count.subtract(t for t, *_ in open_[depth:])
                 del open_[depth:]
         else:
             close()
             if tag in VOID or m[4].endswith("/") or tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and not _around(tag, m[4], main):
                 continue
             open_.append((tag, main, around))
+            count[tag] += 1
             around = around or _around(tag, m[4], main)
             main = main or tag in MAIN or 'role="main"' in m[4]
     held.append(html[at:])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -97,3 +99,17 @@ def test_replies_are_found_among_all_messages_past_missing_ones(spark):
     messages = spark.createDataFrame(rows, "message_id long, role string, text string")
     got = {r["message_id"]: (r["conversation_id"], r["position"], r["parent_id"]) for r in quotation.conversations(messages).collect()}
     assert got == {1: (1, 0, None), 2: (2, 0, None), 4: (2, 1, 2), 5: (1, 1, 1), 6: (2, 2, 4)}
+
+
+def test_parts_are_named_by_whole_classes():
+    kept = "".join(f'<p class="{c}">{c}</p><div class="{c}">{c}</div>' for c in ("form-factor", "social-history", "related-work"))
+    gone = '<div class="cookie-banner">x</div><div class="site-nav">x</div><article class="comment">made-up remark</article>'
+    found = page_text.main_text(page_text.lines(f"<article>{kept}{gone}</article>"), None)
+    assert found.split("\n\n") == [c for c in ("form-factor", "social-history", "related-work") for _ in range(2)]
+
+
+def test_time_to_parse_open_tags_grows_with_the_page():
+    for tag in ("<a ", '<a "', "<script ", "<div>", "<div></x>"):
+        start = time.process_time()
+        page_text.lines(tag * (1_000_000 // len(tag)))
+        assert time.process_time() - start < 20, tag
