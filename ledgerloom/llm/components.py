@@ -53,8 +53,9 @@ def pairs_apart(runs: DataFrame, links: DataFrame, condition: str = "true") -> D
     with each other, so a large group of copies costs no square of its size.
     """
     runs = runs_apart(runs, links)
-    parts = runs.select("run", "part").distinct()
-    across = parts.selectExpr("run", "part as part_a").join(parts.selectExpr("run", "part as part_b"), "run").where("part_a < part_b")
-    left, right = (runs.select("run", *(F.col(c).alias(f"{c}_{s}") for c in runs.columns if c != "run")) for s in "ab")
-    pairs = across.join(left, ["run", "part_a"]).join(right, ["run", "part_b"]).where(condition)
+    largest = runs.groupBy("run", "part").count().groupBy("run").agg(F.max_by("part", F.struct("count", "part")).alias("largest"))
+    # Members of a run's largest part meet only those outside of it.
+    outside = cut(runs.join(largest, "run").where("part <> largest"))
+    left, right = (df.select("run", *(F.col(c).alias(f"{c}_{s}") for c in df.columns if c != "run")) for df, s in ((outside, "a"), (runs, "b")))
+    pairs = left.join(right, "run").where(f"part_a <> part_b and (part_b = largest_a or id_a < id_b) and {condition}")
     return pairs.selectExpr("least(id_a, id_b) a", "greatest(id_a, id_b) b").distinct()

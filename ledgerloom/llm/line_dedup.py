@@ -29,7 +29,15 @@ HASH_BITS = 30
 # Two bits are kept of each least word.  Lines with a fifth of their words changed differ in 7 or 8 of
 # the 30 places on average, unlike lines of one run in 20; only pairs up to this number are compared.
 MOST_APART = 16
-NEAR = f"bit_count(((sketch_a ^ sketch_b) | shiftrightunsigned(sketch_a ^ sketch_b, 1)) & {0x5555555555555555}L) <= {MOST_APART}"
+SAME_PLACES = f"bit_count(((sketch_a ^ sketch_b) | shiftrightunsigned(sketch_a ^ sketch_b, 1)) & {0x5555555555555555}L) <= {MOST_APART}"
+# For each of 512 slots it is kept whether a line has a word there.  Lines differ in no more slots than
+# they have words of their own, which rules out pairs with more than this share of words changed.
+PARTS, MOST_CHANGED = 8, 0.4
+OWN_WORDS = " + ".join(f"bit_count(words_{k}_a ^ words_{k}_b)" for k in range(PARTS))
+SAME_WORDS = f"{OWN_WORDS} <= {2 * MOST_CHANGED} * greatest(words_a, words_b)"
+SAME_LENGTH = f"least(length_a, length_b) >= {SIMILARITY} * greatest(length_a, length_b)"
+NEAR = f"{SAME_LENGTH} and {SAME_PLACES} and {SAME_WORDS}"
+SKETCH = ["sketch", "length", "words", *(f"words_{k}" for k in range(PARTS))]
 # Slots of the fixed-size table that names the lines or documents a step needs.
 SLOTS = 1 << 22
 
@@ -42,20 +50,23 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _sketches(lines: DataFrame) -> DataFrame:
-    """(key, runs, sketch) of each different line that has enough words."""
+    """(key, runs, columns of ``SKETCH``) of each different line that has enough words."""
     lines = lines.where(F.col("line").rlike(r"^\S+(\s+\S+){%d}" % (LEAST_WORDS - 1)))
     last = F.when(F.length("word") < LONG_WORD, F.lit(1 << HASH_BITS)).otherwise(F.lit(0)).cast("long")
     low = F.lit((1 << HASH_BITS) - 1).cast("long")
-    words = lines.select("key", F.explode(F.split("line", " ")).alias("word")).select("key", F.xxhash64("word").bitwiseAND(low).alias("h"), last.alias("last"))
+    words = lines.select("key", F.length("line").alias("length"), F.size(F.split("line", " ")).alias("words"), F.explode(F.split("line", " ")).alias("word"))
+    words = words.select("key", "length", "words", F.xxhash64("word").alias("hash"), last.alias("last")).withColumn("h", F.col("hash").bitwiseAND(low))
     # Each odd factor puts the hashes in another order.
     random = Random(5)
     factors = [F.lit(random.getrandbits(HASH_BITS) | 1).cast("long") for _ in range(ORDERS)]
-    least = words.groupBy("key").agg(*(F.min((F.col("h") * x).bitwiseAND(low).bitwiseOR(F.col("last"))).alias(f"m{k}") for k, x in enumerate(factors)))
+    slot = "shiftrightunsigned(hash, 55)"
+    slots = [F.expr(f"bit_or(if({slot} div 64 = {k}, shiftleft(1L, cast({slot} % 64 as int)), 0L)) as words_{k}") for k in range(PARTS)]
+    least = words.groupBy("key").agg(*(F.min((F.col("h") * x).bitwiseAND(low).bitwiseOR(F.col("last"))).alias(f"m{k}") for k, x in enumerate(factors)), F.min("length").alias("length"), F.min("words").alias("words"), *slots)
     runs = [F.xxhash64(F.lit(n), *(f"m{k}" for k in range(n, ORDERS, RUNS))) for n in range(RUNS)]
     sketch = F.lit(0).cast("long")
     for k in range(ORDERS):
         sketch = sketch.bitwiseOR(F.shiftleft(F.col(f"m{k}").bitwiseAND(F.lit(3).cast("long")), 2 * k))
-    return least.select("key", F.array(*runs).alias("runs"), sketch.alias("sketch"))
+    return least.select("key", F.array(*runs).alias("runs"), sketch.alias("sketch"), *SKETCH[1:])
 
 
 def _slots(values: DataFrame) -> Column:
@@ -99,9 +110,9 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     pairs = runs.where("id <> hub").selectExpr("hub as a", "id as b").distinct()
     for side in "ab":
-        pairs = pairs.join(distinct.selectExpr(f"key as {side}", f"sketch as sketch_{side}"), side)
+        pairs = pairs.join(distinct.select(F.col("key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in SKETCH)), side)
     links = _similar(pairs.where(NEAR).select("a", "b"), lines)
-    sketched = runs.select("run", "id").join(distinct.selectExpr("key as id", "sketch"), "id")
+    sketched = runs.select("run", "id").join(distinct.select(F.col("key").alias("id"), *SKETCH), "id")
     links = links.union(_similar(pairs_apart(sketched, links, NEAR), lines))
 
     groups = components(links).selectExpr("node as key", "component as part")
