@@ -91,6 +91,8 @@ def test_one_row_stays_of_each_group_of_similar_documents(spark, docs):
     extra = [(None, " ".join(words(3, 40)), "en", "c"), (None, " ".join(words(70, 40)), "en", "c"), (12, " ".join(words(70, 40)), "en", "c")]
     kept = corpus_pipeline.one_of_similar(spark, docs.unionByName(spark.createDataFrame(extra, SCHEMA)), "")
     assert kept.columns == docs.columns
+    clash = corpus_pipeline.one_of_similar(spark, docs.withColumn("row_key", F.lit("mine")), "")
+    assert {r["row_key"] for r in clash.collect()} == {"mine"}
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter([1, 4, 5, 6, 7, 8, 10, 12, None])
 
 
