@@ -54,7 +54,9 @@ def _sketches(lines: DataFrame) -> DataFrame:
     lines = lines.where(F.col("line").rlike(r"^\S+(\s+\S+){%d}" % (LEAST_WORDS - 1)))
     last = F.when(F.length("word") < LONG_WORD, F.lit(1 << HASH_BITS)).otherwise(F.lit(0)).cast("long")
     low = F.lit((1 << HASH_BITS) - 1).cast("long")
-    words = lines.select("key", F.length("line").alias("length"), F.size(F.split("line", " ")).alias("words"), F.explode(F.split("line", " ")).alias("word"))
+    # Measured before the line is taken apart, or each of its words would measure the whole line again.
+    lines = lines.select("key", "line", F.length("line").alias("length"), F.size(F.split("line", " ")).alias("words"))
+    words = lines.select("key", "length", "words", F.explode(F.split("line", " ")).alias("word"))
     words = words.select("key", "length", "words", F.xxhash64("word").alias("hash"), last.alias("last")).withColumn("h", F.col("hash").bitwiseAND(low))
     # Each odd factor puts the hashes in another order.
     random = Random(5)
