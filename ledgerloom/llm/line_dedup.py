@@ -38,6 +38,9 @@ SAME_WORDS = f"{OWN_WORDS} <= {2 * MOST_CHANGED} * greatest(words_a, words_b)"
 SAME_LENGTH = f"least(length_a, length_b) >= {SIMILARITY} * greatest(length_a, length_b)"
 NEAR = f"{SAME_LENGTH} and {SAME_PLACES} and {SAME_WORDS}"
 SKETCH = ["sketch", "length", "words", *(f"words_{k}" for k in range(PARTS))]
+# How many characters two lines share at their start, up to 65,535, in steps of halved length.
+STEPS = ", ".join(str(1 << k) for k in range(15, -1, -1))
+SHARED_START = f"aggregate(array({STEPS}), 0, (n, step) -> if(substring(line_a, n + 1, step) = substring(line_b, n + 1, step), n + step, n))"
 # Slots of the fixed-size table that names the lines or documents a step needs.
 SLOTS = 1 << 22
 
@@ -95,10 +98,15 @@ def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(texts.selectExpr(f"key as {side}", f"line as line_{side}"), side)
     longer, shorter = "greatest(length(line_a), length(line_b))", "least(length(line_a), length(line_b))"
-    most = f"cast({1 - SIMILARITY:.4f} * {longer} as int)"
+    pairs = pairs.where(f"{shorter} >= {SIMILARITY} * {longer}").selectExpr("a", "b", f"cast({1 - SIMILARITY:.4f} * {longer} as int) as most", "line_a", "line_b")
+    # A shared start needs no edits; after it is cut off and the rest is turned around, so is a shared end.
+    for _ in range(2):
+        pairs = pairs.selectExpr("*", f"{SHARED_START} as shared")
+        pairs = pairs.selectExpr("a", "b", "most", *(f"reverse(substring(line_{side}, shared + 1)) as line_{side}" for side in "ab"))
     # The time grows with the number of edits allowed, and most copies need few.
-    edited = " or ".join(f"levenshtein(line_a, line_b, {edits}) >= 0" for edits in (f"{most} div 8", most))
-    return cut(pairs.where(f"case when {shorter} >= {SIMILARITY} * {longer} then {edited} else false end").select("a", "b"))
+    edited = " or ".join(f"levenshtein(line_a, line_b, {edits}) >= 0" for edits in ("most div 32", "most div 8", "most"))
+    # Stored before the filter, which would otherwise repeat the steps above for each use of a line.
+    return cut(pairs.selectExpr("a", "b", f"{edited} as near")).where("near").select("a", "b")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
