@@ -22,7 +22,7 @@ from ledgerloom.operators import load, lookup, quality as q, scd2
 from ledgerloom.operators.scd2 import CUSTOMER, PRODUCT
 from ledgerloom.plans.common import cleansed, kept, materialize, tables, triage, warehouse_root
 from ledgerloom.plans.defaults import RUN_CLOCK
-from ledgerloom.plans.lasting import Warehouse
+from ledgerloom.plans.lasting import LOADS, Warehouse
 
 
 def _clean(t) -> DataFrame:
@@ -220,23 +220,20 @@ def load_batch(spark: SparkSession, folder: str, root: str | None = None, clock=
         for spec, closures, inserts in ((CUSTOMER, ch.customer_closures, ch.customer_inserts), (PRODUCT, ch.product_closures, ch.product_inserts)):
             opened = _with_new_sk(w, spec, inserts).drop("vid").withColumnRenamed(spec.sk, "vid")
             parts.append(w.after_load(spec, w.versions(spec), closures, opened, load_id))
-        facts = _new_facts(w, ch, clock).withColumn("batch_seq", F.lit(1).cast("bigint"))
-        kept(facts, w.path(f"fact_sales/load_id={load_id}"))
+        facts = _new_facts(w, ch, clock).withColumns({"batch_seq": F.lit(1).cast("bigint"), "load_id": F.lit(load_id).cast("bigint")})
+        kept(facts, w.path(f"fact_sales/part={load_id}"))
         w.store_versions(materialize(parts[0].unionByName(parts[1])))
-    w.record(
-        {
-            "id": load_id,
-            "file_name": "all files that pass the gate",
-            "status": lg.SUCCESS if verdict["committed"] else lg.FAILED,
-            "error_message": verdict["failure"],
-            "processed_at": clock,
-            "batch_seq": 1,
-            "run_no": None,
-            "clean_rows": None,
-            "rejected_rows": None,
-            "facts_added": verdict["facts_added"] if verdict["committed"] else 0,
-        }
-    )
+    row = {
+        "id": load_id,
+        "file_name": "all files that pass the gate",
+        "status": lg.SUCCESS if verdict["committed"] else lg.FAILED,
+        "error_message": verdict["failure"],
+        "processed_at": clock,
+        "batch_seq": 1,
+        "facts_added": verdict["facts_added"] if verdict["committed"] else 0,
+        "part": load_id,
+    }
+    w.record(spark.range(1).select(*[F.lit(row.get(f.name)).cast(f.dataType).alias(f.name) for f in LOADS.fields]), load_id)
     counts = ["customers_closed", "customer_versions_added", "products_closed", "product_versions_added", "facts_added"]
     return v.select(
         "committed", *[F.when(F.col("committed"), F.col(c)).otherwise(F.lit(0)).cast("bigint").alias(c) for c in counts]
