@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from compare import normalise
-from ledgerloom.plans import cleansing, quality, reports, warehouse
+from ledgerloom.plans import cleansing, ingest, quality, reports, warehouse
+from ledgerloom.plans.common import FILE_PARTS
 from ledgerloom.plans.lasting import Warehouse
 from test_ingest import put_in_inbox, star
 
@@ -54,3 +55,23 @@ def test_daily_reports_stay(spark, small, tmp_path):
     for day in [*days, days[0]]:
         reports.daily_etl_report(spark, small, day, root)
     assert sorted(r["report_date"] for r in spark.read.parquet(f"{root}/daily_etl_report").collect()) == sorted(days)
+
+
+def test_lines_of_many_files_share_partitions(spark, tmp_path):
+    folder, root = str(tmp_path), str(tmp_path / "kept")
+    # Made-up sales, one for each file.
+    history = [[(f"t{n}", 10, "C1", "Oslo", "P1", "10.00", 1)] for n in range(100)]
+    put_in_inbox(spark, folder, 100, history)
+    cleansing.cleanse_rows(spark, folder, root)
+    assert 1 < len(list((tmp_path / "kept/clean_sales").glob("*/*.parquet"))) <= FILE_PARTS
+    # A later call with some of the files replaces their rows and leaves the others.
+    put_in_inbox(spark, folder, 40, history)
+    cleansing.cleanse_rows(spark, folder, root)
+    kept = spark.read.parquet(f"{root}/clean_sales")
+    assert kept.count() == kept.select("transaction_id").distinct().count() == 100
+
+
+def test_dead_letters_are_stored_without_preparing_loads(spark, small, tmp_path):
+    dead = ingest.dead_letter_sink(spark, small, str(tmp_path))
+    assert dead.count() > 0
+    assert [path.name for path in (tmp_path / "runs/1").iterdir()] == ["pending"]
