@@ -134,7 +134,8 @@ def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 def point_in_time_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """For each clean inbox line, the customer and product versions valid on its date."""
     t = tables(spark, folder)
-    rows = _clean(t).select("file_name", "line_no", "customer_id", "product_id", "transaction_date")
+    # Stored, as each lookup reads the lines and the days they ask for.
+    rows = materialize(_clean(t).select("file_name", "line_no", "customer_id", "product_id", "transaction_date"))
     for spec, dim in ((CUSTOMER, t.dim_customer), (PRODUCT, t.dim_product)):
         v = scd2.versions_view(dim, spec)
         rows = lookup.bind(rows, v, spec.key, "transaction_date", spec.kind)
