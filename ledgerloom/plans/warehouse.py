@@ -62,12 +62,12 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
 def scd2_changed_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Per file, the customers and products whose current version the file changes."""
     t = tables(spark, folder)
-    clean = _clean(t)
+    # Stored, as each dimension compares the same lines.
+    clean = materialize(_clean(t).drop("transaction_id", "quantity"))
     parts = []
     for spec, dim in ((CUSTOMER, t.dim_customer), (PRODUCT, t.dim_product)):
         current = scd2.versions_view(dim, spec).where(F.col("is_current"))
-        summary = scd2.summarize(clean, spec, ["file_name"], scd2.FILE_LATEST_ORDER)
-        changed = scd2.changed_keys(scd2.judge(summary, current, spec, ["file_name"]), spec, ["file_name"])
+        changed = scd2.changed_keys(clean, current, spec, ["file_name"])
         parts.append(changed.select(F.lit(spec.kind).alias("key_kind"), "file_name", F.col(spec.key).alias("natural_key")))
     return parts[0].unionByName(parts[1])
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from ledgerloom.operators.scd2 import CUSTOMER, changed_keys
 from ledgerloom.plans import warehouse
 from test_ingest import put_in_inbox
 
@@ -15,3 +18,22 @@ def test_lookup_reads_stored_lines(spark, tmp_path):
     found = warehouse.point_in_time_lookup(spark, str(tmp_path))
     assert not reads_inbox(found)
     assert [tuple(r)[2:] for r in found.collect()] == [(0, None, 0, None)] * 7
+
+
+def test_changed_keys_reads_stored_lines(spark, tmp_path):
+    put_in_inbox(spark, str(tmp_path), 3)
+    found = warehouse.scd2_changed_keys(spark, str(tmp_path))
+    assert not reads_inbox(found) and found.count() == 0
+
+
+def test_changed_keys_with_several_current_versions(spark):
+    # Made-up customers: C1 as stored, C2 moved and back again, C3 with a new name last, C4 with one before, C5 with two versions, C6 unknown.
+    given = [("C1", "Ann", "Oslo"), ("C2", "Bo", "Rome"), ("C3", "Cy", "Bonn"), ("C4", "Di", "Bern"), ("C5", "Ed", "Lyon"), ("C5", "Ed", "Nice")]
+    sales = [("C1", "Ann", "Oslo"), ("C2", "Bo", "Bari"), ("C2", "Bo", "Rome"), ("C3", "Cy", "Bonn"), ("C3", "Cyd", "Bonn"), ("C4", "Dee", "Bern"), ("C4", "Di", "Bern"), ("C5", "Ed", "Lyon"), ("C6", "Flo", "Kiel")]
+    current = spark.createDataFrame([(*c, None) for c in given], "customer_id string, first_name string, city string, email string")
+    day = dt.date(2026, 1, 10)
+    rows = spark.createDataFrame(
+        [("f", n, day, dt.datetime(2026, 1, 10), *s, None) for n, s in enumerate(sales)],
+        "file_name string, line_no int, transaction_date date, load_timestamp timestamp_ntz, customer_id string, first_name string, city string, email string",
+    )
+    assert sorted(r["customer_id"] for r in changed_keys(rows, current, CUSTOMER, ["file_name"]).collect()) == ["C2", "C3", "C5"]
