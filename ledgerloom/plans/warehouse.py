@@ -30,10 +30,9 @@ def _clean(t) -> DataFrame:
 
 
 def passing_batch(t) -> DataFrame:
-    """Clean rows of the inbox files that pass the quality gate (cached)."""
-    c = cleansed(t, reuse=True)
-    gated = q.gated_files(triage(t))
-    clean = cl.clean_rows(c).join(gated, "file_name", "left_semi")
+    """Clean rows of the inbox files that pass the quality gate (stored)."""
+    gated = materialize(q.gated_files(triage(t)))
+    clean = materialize(_clean(t).join(gated, "file_name", "left_semi"))
     verdict = q.gate(gated, q.column_set(t.inbox_files), q.row_rule_stats(gated, clean), q.distinct_ids(gated, clean))
     passing = verdict.where(F.col("passed")).select("file_name")
     return materialize(clean.join(passing, "file_name", "left_semi"))
@@ -83,9 +82,11 @@ def _apply(t, spec, rows, min_ts):
 
 
 def _with_new_sk(t, spec, inserts):
+    """New versions with their surrogate keys as vids."""
     dim = t.dim_customer if spec is CUSTOMER else t.dim_product
     base = _scalar(dim.agg(F.coalesce(F.max(spec.sk), F.lit(0))))
-    return scd2.assign_surrogates(inserts.withColumn("batch_seq", F.lit(1).cast("bigint")), spec, base)
+    numbered = scd2.assign_surrogates(inserts.drop("vid").withColumn("batch_seq", F.lit(1).cast("bigint")), spec, base)
+    return numbered.drop("batch_seq").withColumnRenamed(spec.sk, "vid")
 
 
 def _snapshot(spark, folder, spec, root, clock) -> DataFrame:
@@ -97,15 +98,21 @@ def _snapshot(spark, folder, spec, root, clock) -> DataFrame:
 def _dimension_after(t, spec) -> DataFrame:
     rows = passing_batch(t)
     min_ts = _scalar(rows.agg(F.min("transaction_date")))
-    versions, closures, inserts = _apply(t, spec, rows, min_ts)
-    kept = scd2.close_versions(versions, closures, spec).select(
+    _, closures, inserts = _apply(t, spec, rows, min_ts)
+    return _with_changes(t, spec, materialize(closures), _with_new_sk(t, spec, inserts))
+
+
+def _with_changes(t, spec, closures, inserts) -> DataFrame:
+    """The dimension once the batch's closures and numbered new versions are applied."""
+    versions = scd2.versions_view(t.dim_customer if spec is CUSTOMER else t.dim_product, spec)
+    left = scd2.close_versions(versions, closures, spec).select(
         F.col("vid").alias(spec.sk), spec.key, *spec.dim_attrs, "start_date", "end_date", "is_current"
     )
-    new = _with_new_sk(t, spec, inserts).select(
-        spec.sk, spec.key, *spec.dim_attrs, "start_date",
+    new = inserts.select(
+        F.col("vid").alias(spec.sk), spec.key, *spec.dim_attrs, "start_date",
         F.lit(None).cast("timestamp_ntz").alias("end_date"), F.lit(True).alias("is_current"),
     )
-    return kept.unionByName(new)
+    return left.unionByName(new)
 
 
 def scd2_customer(spark: SparkSession, folder: str, root: str | None = None, clock=RUN_CLOCK) -> DataFrame:
@@ -161,34 +168,28 @@ def _batch(t):
         ts,
         1,
         keep=materialize,
+        number=lambda inserts, spec: _with_new_sk(t, spec, inserts),
     )
     return ch
 
 
-def _sk_of_vid(t, spec, inserts, facts, prefix):
-    """Replace a fact's vid by the surrogate key: stored versions keep theirs, new ones get assigned."""
-    new = _with_new_sk(t, spec, inserts).select(spec.key, F.col(spec.sk).alias("_new_sk"))
-    j = facts.join(new, spec.key, "left")
-    return j.withColumn(
-        f"{prefix}_sk",
-        F.when(F.col(f"{prefix}_vid") > 0, F.col(f"{prefix}_vid")).when(F.col(f"{prefix}_vid") < 0, F.col("_new_sk")),
-    ).drop("_new_sk")
-
-
 def fact_load(spark: SparkSession, folder: str, clock=RUN_CLOCK, root: str | None = None) -> DataFrame:
     """The facts the inbox batch inserts, bound to the versions valid on their dates.
 
     They are stored under ``root`` beside the facts of other loads; repeating a load replaces its own.
     """
     t = tables(spark, folder)
+    return _load_facts(t, _batch(t), clock, root)
+
+
+def _load_facts(t, ch, clock=RUN_CLOCK, root: str | None = None) -> DataFrame:
     names = schemas.FACT_SALES.fieldNames()
-    return kept(_new_facts(t, _batch(t), clock).select(*names), f"{warehouse_root(spark, root)}/fact_sales/loaded={clock:%Y%m%dT%H%M%S}")
+    return kept(_new_facts(t, ch, clock).select(*names), f"{warehouse_root(t.spark, root)}/fact_sales/loaded={clock:%Y%m%dT%H%M%S}")
 
 
 def _new_facts(t, ch, clock) -> DataFrame:
     """The facts of a planned batch with their keys."""
-    f = _sk_of_vid(t, CUSTOMER, ch.customer_inserts, ch.facts, "customer")
-    f = _sk_of_vid(t, PRODUCT, ch.product_inserts, f, "product")
+    f = ch.facts.withColumnsRenamed({"customer_vid": "customer_sk", "product_vid": "product_sk"})
     base = _scalar(t.fact_sales.agg(F.coalesce(F.max("sale_id"), F.lit(0))))
     f = global_row_number(f, [("transaction_id", True)], "sale_id", base=F.lit(base).cast("bigint"))
     return f.select(
@@ -219,8 +220,7 @@ def load_batch(spark: SparkSession, folder: str, root: str | None = None, clock=
     if verdict["committed"]:
         parts = []
         for spec, closures, inserts in ((CUSTOMER, ch.customer_closures, ch.customer_inserts), (PRODUCT, ch.product_closures, ch.product_inserts)):
-            opened = _with_new_sk(w, spec, inserts).drop("vid").withColumnRenamed(spec.sk, "vid")
-            parts.append(w.after_load(spec, w.versions(spec), closures, opened, load_id))
+            parts.append(w.after_load(spec, w.versions(spec), closures, inserts, load_id))
         facts = _new_facts(w, ch, clock).withColumns({"batch_seq": F.lit(1).cast("bigint"), "load_id": F.lit(load_id).cast("bigint")})
         kept(facts, w.path(f"fact_sales/part={load_id}"))
         w.store_versions(materialize(parts[0].unionByName(parts[1])))

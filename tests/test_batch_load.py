@@ -6,6 +6,7 @@ import datetime as dt
 
 from ledgerloom.operators.scd2 import CUSTOMER, changed_keys
 from ledgerloom.plans import warehouse
+from ledgerloom.plans.common import materialize
 from test_ingest import put_in_inbox
 
 
@@ -37,3 +38,8 @@ def test_changed_keys_with_several_current_versions(spark):
         "file_name string, line_no int, transaction_date date, load_timestamp timestamp_ntz, customer_id string, first_name string, city string, email string",
     )
     assert sorted(r["customer_id"] for r in changed_keys(rows, current, CUSTOMER, ["file_name"]).collect()) == ["C2", "C3", "C5"]
+
+
+def test_stored_rows_are_a_table(spark):
+    stored = materialize(spark.range(5).selectExpr("id", "id * 2 as twice"))
+    assert stored.inputFiles() and sorted(r[0] for r in stored.select("twice").collect()) == [0, 2, 4, 6, 8]
