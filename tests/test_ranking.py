@@ -22,6 +22,14 @@ def test_numbering_splits_a_hot_leading_value(spark):
     assert max(per_range) < 1000
 
 
+def test_rows_are_stored_with_their_place(spark):
+    rows = ranking._in_ranges(spark.range(500).selectExpr("(id * 7) % 500 as a"), [F.col("a")]).collect()
+    ranges = {}
+    for r in sorted(rows, key=lambda r: r["a"]):
+        ranges.setdefault(r["_bucket"], []).append(r["_place"])
+    assert all(places == list(range(len(places))) for places in ranges.values())
+
+
 def test_numbering_with_very_many_ranges(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "2000")
