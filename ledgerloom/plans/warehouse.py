@@ -248,13 +248,14 @@ def version_timeline(spark: SparkSession, folder: str) -> DataFrame:
     it began, and the sales that hang on it.
     """
     t = tables(spark, folder)
-    added = materialize(fact_load(spark, folder).select("customer_sk", "product_sk"))
+    ch = _batch(t)
+    added = _load_facts(t, ch)
     parts = []
-    for spec, dim in ((CUSTOMER, t.dim_customer), (PRODUCT, t.dim_product)):
+    for spec, dim, closures, inserts in ((CUSTOMER, t.dim_customer, ch.customer_closures, ch.customer_inserts), (PRODUCT, t.dim_product, ch.product_closures, ch.product_inserts)):
         old = t.fact_sales.groupBy(spec.sk).agg(F.count("*").alias("facts"), F.min("sale_date").alias("first_sale"), F.max("sale_date").alias("last_sale"))
         new = added.groupBy(spec.sk).agg(F.count("*").alias("new_facts"))
         given = dim.select(spec.sk, F.col("is_current").alias("was_current"))
-        rows = _dimension_after(t, spec).join(given, spec.sk, "left").join(old, spec.sk, "left").join(new, spec.sk, "left")
+        rows = _with_changes(t, spec, closures, inserts).join(given, spec.sk, "left").join(old, spec.sk, "left").join(new, spec.sk, "left")
         order = Window.partitionBy(spec.key).orderBy("start_date", F.col("end_date").asc_nulls_last(), spec.sk)
         parts.append(
             rows.select(

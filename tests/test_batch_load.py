@@ -43,3 +43,12 @@ def test_changed_keys_with_several_current_versions(spark):
 def test_stored_rows_are_a_table(spark):
     stored = materialize(spark.range(5).selectExpr("id", "id * 2 as twice"))
     assert stored.inputFiles() and sorted(r[0] for r in stored.select("twice").collect()) == [0, 2, 4, 6, 8]
+
+
+def test_timeline_cleanses_the_inbox_once(spark, tmp_path, monkeypatch):
+    put_in_inbox(spark, str(tmp_path), 1)
+    calls, real = [], warehouse.passing_batch
+    monkeypatch.setattr(warehouse, "passing_batch", lambda t: calls.append(t) or real(t))
+    rows = warehouse.version_timeline(spark, str(tmp_path)).collect()
+    assert len(calls) == 1
+    assert {(r["natural_key"], r["change"], r["new_facts"]) for r in rows} == {("C1", "opened", 2), ("C2", "opened", 1), ("P1", "opened", 2), ("P2", "opened", 1)}
