@@ -43,19 +43,3 @@ def runs_apart(runs: DataFrame, links: DataFrame) -> DataFrame:
     runs = runs.join(groups, "id", "left").withColumn("part", F.coalesce("part", "id"))
     split = runs.groupBy("run").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo <> hi").select("run")
     return cut(runs.join(split, "run", "left_semi"))
-
-
-def pairs_apart(runs: DataFrame, links: DataFrame, condition: str = "true") -> DataFrame:
-    """Distinct pairs (a, b) that share a run but are not yet connected by ``links``.
-
-    ``runs`` has (run, id) and other columns; ``condition`` may compare these,
-    named with _a and _b.  Members that are connected already are not paired
-    with each other, so a large group of copies costs no square of its size.
-    """
-    runs = runs_apart(runs, links)
-    largest = runs.groupBy("run", "part").count().groupBy("run").agg(F.max_by("part", F.struct("count", "part")).alias("largest"))
-    # Members of a run's largest part meet only those outside of it.
-    outside = cut(runs.join(largest, "run").where("part <> largest"))
-    left, right = (df.select("run", *(F.col(c).alias(f"{c}_{s}") for c in df.columns if c != "run")) for df, s in ((outside, "a"), (runs, "b")))
-    pairs = left.join(right, "run").where(f"part_a <> part_b and (part_b = largest_a or id_a < id_b) and {condition}")
-    return pairs.selectExpr("least(id_a, id_b) a", "greatest(id_a, id_b) b").distinct()

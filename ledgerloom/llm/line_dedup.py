@@ -9,13 +9,19 @@ operations.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from random import Random
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom.llm.common import cut, stored, table
-from ledgerloom.llm.components import components, pairs_apart
+from ledgerloom.llm.components import components, runs_apart
+from ledgerloom.llm.edits import close, letters, within
 
 # Shorter lines are compared as a whole only: one changed word makes them another line.
 LEAST_WORDS = 5
@@ -38,9 +44,11 @@ SAME_WORDS = f"{OWN_WORDS} <= {2 * MOST_CHANGED} * greatest(words_a, words_b)"
 SAME_LENGTH = f"least(length_a, length_b) >= {SIMILARITY} * greatest(length_a, length_b)"
 NEAR = f"{SAME_LENGTH} and {SAME_PLACES} and {SAME_WORDS}"
 SKETCH = ["sketch", "length", "words", *(f"words_{k}" for k in range(PARTS))]
-# How many characters two lines share at their start, up to 65,535, in steps of halved length.
-STEPS = ", ".join(str(1 << k) for k in range(15, -1, -1))
-SHARED_START = f"aggregate(array({STEPS}), 0, (n, step) -> if(substring(line_a, n + 1, step) = substring(line_b, n + 1, step), n + step, n))"
+PAIRS_PER_TASK = 4_000
+# Letters of a run's lines in one piece, and of all lines in one task, which together fit its memory.
+PIECE_LETTERS, TASK_LETTERS = 1_000_000, 4_000_000
+# Lines compared with another one at a time.
+AT_ONCE = 64
 # Slots of the fixed-size table that names the lines or documents a step needs.
 SLOTS = 1 << 22
 
@@ -89,24 +97,116 @@ def _in_slots(name: str, slots: Column) -> Column:
     return F.call_function("shiftrightunsigned", word, (slot % 64).cast("int")).bitwiseAND(F.lit(1).cast("long")) == 1
 
 
+def _texts(named: DataFrame, lines: DataFrame) -> DataFrame:
+    """(key, line) of the lines whose distinct ``key`` is in ``named``."""
+    wanted = lines.where(_in_slots("key", _slots(named))).select("key", "line").join(named, "key", "left_semi")
+    return stored(wanted.dropDuplicates(["key"]), "similar-lines")
+
+
 def _similar(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs (a, b) of keys whose lines have the edit similarity asked for."""
     pairs = cut(pairs)
-    named = pairs.selectExpr("a as key").union(pairs.selectExpr("b as key")).distinct()
-    wanted = lines.where(_in_slots("key", _slots(named))).select("key", "line").join(named, "key", "left_semi")
-    texts = stored(wanted.dropDuplicates(["key"]), "similar-lines")
+    count = pairs.count()
+    texts = _texts(pairs.selectExpr("a as key").union(pairs.selectExpr("b as key")).distinct(), lines)
     for side in "ab":
         pairs = pairs.join(texts.selectExpr(f"key as {side}", f"line as line_{side}"), side)
     longer, shorter = "greatest(length(line_a), length(line_b))", "least(length(line_a), length(line_b))"
     pairs = pairs.where(f"{shorter} >= {SIMILARITY} * {longer}").selectExpr("a", "b", f"cast({1 - SIMILARITY:.4f} * {longer} as int) as most", "line_a", "line_b")
-    # A shared start needs no edits; after it is cut off and the rest is turned around, so is a shared end.
-    for _ in range(2):
-        pairs = pairs.selectExpr("*", f"{SHARED_START} as shared")
-        pairs = pairs.selectExpr("a", "b", "most", *(f"reverse(substring(line_{side}, shared + 1)) as line_{side}" for side in "ab"))
-    # The time grows with the number of edits allowed, and most copies need few.
-    edited = " or ".join(f"levenshtein(line_a, line_b, {edits}) >= 0" for edits in ("most div 32", "most div 8", "most"))
-    # Stored before the filter, which would otherwise repeat the steps above for each use of a line.
-    return cut(pairs.selectExpr("a", "b", f"{edited} as near")).where("near").select("a", "b")
+    # Comparing takes far longer than reading, so the tasks are cut by the number of pairs.
+    return cut(pairs.repartition(count // PAIRS_PER_TASK + 1, "a", "b").mapInArrow(_near, "a long, b long"))
+
+
+def _near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) whose lines are at most ``most`` edits apart."""
+    for batch in batches:
+        near = [within(a.as_py(), b.as_py(), most.as_py()) for a, b, most in zip(*(batch.column(c) for c in ("line_a", "line_b", "most")))]
+        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+
+def _apart(runs: DataFrame, sketches: DataFrame, links: DataFrame, lines: DataFrame) -> DataFrame:
+    """Links (a, b) between members of a run that ``links`` leave unconnected, enough to connect all that belong together.
+
+    Runs are cut into pieces, which are compared two by two.  Lines move once for
+    each two pieces and not for each pair.
+    """
+    shape = sketches.selectExpr("key as id", *SKETCH)
+    runs = cut(runs_apart(runs, links).join(shape, "id"))
+    pieces = runs.groupBy("run").agg(F.ceil(F.sum("length") / PIECE_LETTERS).cast("int").alias("pieces"))
+    runs = runs.join(pieces, "run").withColumn("piece", F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int"))
+    runs = runs.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1))).drop("pieces")
+    runs = runs.withColumns({"lo": F.least("piece", "other"), "hi": F.greatest("piece", "other")}).drop("other")
+
+    def in_tasks(rows: DataFrame, letters_: int, work: Callable, schema: str | T.StructType) -> DataFrame:
+        return cut(rows.groupBy(F.pmod(F.xxhash64("run", "lo", "hi"), F.lit(letters_ // TASK_LETTERS + 1))).applyInPandas(work, schema))
+
+    size = F.coalesce(F.sum("length"), F.lit(0))
+    # Most members have no candidate, and their lines are not fetched.
+    runs = in_tasks(runs, runs.agg(size).first()[0], _candidates, runs.schema)
+    texts = _texts(runs.selectExpr("id as key").distinct(), lines).withColumnRenamed("key", "id")
+    whole = runs.join(sketches.selectExpr("key as id", "runs"), "id").join(texts, "id")
+    return in_tasks(whole, runs.agg(size).first()[0], _connected, "a long, b long").distinct()
+
+
+def _partners(rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each row, those it is to be compared with, and the parts of all rows of its run, which may be changed meanwhile.
+
+    ``rows`` are ordered by run and pieces.
+    """
+    run, lo, hi, piece, part, length, words = (rows[c].to_numpy() for c in ("run", "lo", "hi", "piece", "part", "length", "words"))
+    part = part.copy()
+    sketch = rows["sketch"].to_numpy(np.int64).view(np.uint64)
+    slots = np.stack([rows[f"words_{k}"].to_numpy(np.int64).view(np.uint64) for k in range(PARTS)], 1)
+    new = np.flatnonzero((run[1:] != run[:-1]) | (lo[1:] != lo[:-1]) | (hi[1:] != hi[:-1])) + 1
+    for start, end in zip([0, *new.tolist()], [*new.tolist(), len(run)]):
+        for i in range(start, end):
+            if lo[i] == hi[i]:
+                j = np.arange(i + 1, end)
+            else:
+                j = start + np.flatnonzero(piece[start:end] == hi[i]) if piece[i] == lo[i] else np.zeros(0, np.int64)
+            j = j[part[j] != part[i]]
+            if len(j):
+                j = j[5 * np.minimum(length[i], length[j]) >= 4 * np.maximum(length[i], length[j])]
+                differ = sketch[i] ^ sketch[j]
+                j = j[np.bitwise_count((differ | differ >> np.uint64(1)) & np.uint64(0x5555555555555555)) <= MOST_APART]
+                j = j[np.bitwise_count(slots[i] ^ slots[j]).sum(1, np.int64) <= 2 * MOST_CHANGED * np.maximum(words[i], words[j])]
+            if len(j):
+                yield i, j, part
+
+
+def _candidates(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows that are to be compared with others."""
+    rows = rows.sort_values(["run", "lo", "hi"], ignore_index=True)
+    wanted = np.zeros(len(rows), bool)
+    for i, j, _ in _partners(rows):
+        wanted[i] = wanted[j] = True
+    return rows[wanted]
+
+
+def _connected(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between the members of each two pieces, but none within what is connected already."""
+    rows = rows.sort_values(["run", "lo", "hi"], ignore_index=True)
+    ids, run, length = (rows[c].to_numpy() for c in ("id", "run", "length"))
+    line, runs = rows["line"].tolist(), np.stack(rows["runs"].to_numpy())
+    found: list[tuple[int, int]] = []
+    letters_of: dict[int, tuple[int, dict[str, bytes]]] = {}
+    last = None
+    for i, j, part in _partners(rows):
+        if run[i] != last:
+            letters_of, last = {}, run[i]
+        # Lines that share several runs are compared in the first of them.
+        before = int(np.argmax(runs[i] == run[i]))
+        j = j[~(runs[j, :before] == runs[i, :before]).any(1)]
+        for at in range(0, len(j), AT_ONCE):
+            some = j[at : at + AT_ONCE]
+            for k in some.tolist():
+                if k not in letters_of:
+                    letters_of[k] = letters(line[k])
+            near = close(line[i], [letters_of[k] for k in some.tolist()], (np.maximum(length[i], length[some]) // 5).tolist())
+            for k in some[near].tolist():
+                if part[k] != part[i]:
+                    found.append((ids[i], ids[k]))
+                    part[(part == part[k]) & (run == run[i])] = part[i]
+    return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -122,8 +222,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = pairs.join(distinct.select(F.col("key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in SKETCH)), side)
     links = _similar(pairs.where(NEAR).select("a", "b"), lines)
-    sketched = runs.select("run", "id").join(distinct.select(F.col("key").alias("id"), *SKETCH), "id")
-    links = links.union(_similar(pairs_apart(sketched, links, NEAR), lines))
+    links = links.union(_apart(runs.select("run", "id"), distinct, links, lines))
 
     groups = components(links).selectExpr("node as key", "component as part")
     again = found.groupBy("key").count().where("count > 1").select("key")

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from ledgerloom.llm import jaccard_join, kneser_ney, line_dedup, mixing, quality_cnn, tiling, toxicity
+from ledgerloom.llm import edits, jaccard_join, kneser_ney, line_dedup, mixing, quality_cnn, tiling, toxicity
 
 LONG = " ".join(f"w{i * i % 9973}" for i in range(30_000))
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -146,6 +146,44 @@ def test_long_lines_with_an_inserted_sentence_are_repeats(spark):
     assert out.where("text <> ''").count() == 2
 
 
+def test_edit_limits_equal_the_plain_edit_distance():
+    def distance(a, b):
+        row = [*range(len(b) + 1)]
+        for i, x in enumerate(a, 1):
+            left = [i]
+            for j, y in enumerate(b, 1):
+                left.append(min(row[j] + 1, left[-1] + 1, row[j - 1] + (x != y)))
+            row = left
+        return row[-1]
+
+    pick = random.Random(3)
+    texts = ["".join(pick.choices("ab c", k=pick.randrange(150))) for _ in range(12)]
+    texts += [t[:n] + "x y" + t[n + 2 :] for t in texts for n in (0, 40)] + [""]
+    for a in texts[::3]:
+        exact = [distance(a, b) for b in texts]
+        for more in (-1, 0, 1, 20):
+            most = [max(0, d + more) for d in exact]
+            expected = [d <= m for d, m in zip(exact, most)]
+            assert edits.close(a, [edits.letters(b) for b in texts], most) == expected
+            assert [edits.within(a, b, m) for b, m in zip(texts, most)] == expected
+
+
+def test_many_unlike_lines_of_one_run_are_not_paired_as_rows(spark, monkeypatch):
+    # Made up for the test: chains of lines in which only neighbours are similar, around words that all share.
+    monkeypatch.setattr(line_dedup, "PIECE_LETTERS", 10_000)
+    monkeypatch.setattr(line_dedup, "TASK_LETTERS", 200_000)
+    shared, rows = words(70, 24), []
+    for chain in range(40):
+        own = words(71 + chain, 60)
+        rows += [(10 * chain + k, " ".join(shared + own[2 * k : 2 * k + 16])) for k in range(4)]
+    compared = []
+    similar = line_dedup._similar
+    monkeypatch.setattr(line_dedup, "_similar", lambda pairs, lines: compared.append(pairs.count()) or similar(pairs, lines))
+    out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert out.where("text <> ''").count() == 40
+    assert sum(compared) <= line_dedup.RUNS * len(rows)
+
+
 def test_exact_repeats_go_at_any_length(spark):
     rows = [(1, "Read more\n\nalpha"), (2, "read more\n\nbeta"), (3, "这是一个没有空格的很长的句子\ngamma"), (4, "delta\n这是一个没有空格的很长的句子")]
     out = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
