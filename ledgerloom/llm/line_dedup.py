@@ -3,8 +3,8 @@
 Every line gets a MinHash of its words: the least word in each of 30 orders,
 which similar lines mostly share.  Lines that agree in one of ten groups of
 three least words are candidates, the edit similarity of their texts decides,
-and one occurrence is kept of each connected group.  All steps are DataFrame
-operations.
+and one occurrence is kept of each connected group.  Tasks compare the texts in
+batches; all other steps are DataFrame operations.
 """
 
 from __future__ import annotations
